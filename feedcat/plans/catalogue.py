@@ -74,3 +74,83 @@ def integrate_keyed_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_without_key(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 4 as the target layout: the 18 catalogue columns only."""
     return stages.integrate(extract_consumption(spark, folder), CAR_FEED, keep_key=False)
+
+
+_PASS_THROUGH = (
+    "id, type_name, type_name_full, model_text, model_type_text, Properties, InteriorColorText, "
+    "ConsumptionRatingText, Km, TransmissionTypeText, Seats, DriveTypeText, City, Ccm, FirstRegMonth, "
+    "FirstRegYear, FuelTypeText"
+)
+
+# Stage 2 in SQL over stage 1, for cross-checking.
+NORMALISED_PRODUCTS_SQL = """
+WITH pre AS ({pre}),
+colors AS (SELECT source_text, min(target_text) AS target_text FROM vocab_entries
+           WHERE vocabulary = 'color' GROUP BY source_text),
+gears AS (SELECT source_text, min(target_text) AS target_text FROM vocab_entries
+          WHERE vocabulary = 'transmission' GROUP BY source_text)
+SELECT {passthrough}, ConsumptionTotalText, Co2EmissionText, Hp, Doors, BodyTypeText, ConditionTypeText,
+       coalesce(c.target_text, 'null') AS color,
+       coalesce(g.target_text, 'null') AS transmissionType,
+       substring(make_text, 1, 1) || lower(substring(make_text, 2)) AS make
+FROM pre
+LEFT JOIN colors c ON pre.BodyColorText = c.source_text
+LEFT JOIN gears g ON pre.TransmissionTypeText = g.source_text
+"""
+
+# Stage 3 in SQL over stage 2.
+EXTRACTED_CONSUMPTION_SQL = """
+WITH norm AS ({norm})
+SELECT {passthrough}, Co2EmissionText, Hp, Doors, BodyTypeText, ConditionTypeText,
+       color, transmissionType, make,
+       string_split(ConsumptionTotalText, ' ')[1] AS "extracted-value-ConsumptionTotalText",
+       string_split(ConsumptionTotalText, ' ')[2] AS "extracted-unit-ConsumptionTotalText"
+FROM norm
+"""
+
+# Stage 4 with the key, in SQL over stage 3.
+KEYED_CATALOGUE_SQL = """
+WITH ext AS ({ext}),
+t AS (SELECT *, regexp_replace(Km, '^\\s+|\\s+$', '', 'g') AS km_trim FROM ext)
+SELECT id, ConditionTypeText AS carType, color,
+       CAST(NULL AS VARCHAR) AS condition, CAST(NULL AS VARCHAR) AS currency,
+       CAST(NULL AS VARCHAR) AS drive, City AS city, CAST(NULL AS VARCHAR) AS country,
+       make, CAST(NULL AS VARCHAR) AS manufacture_year,
+       CASE WHEN regexp_full_match(km_trim, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(km_trim AS DOUBLE) END AS mileage,
+       'kilometer' AS mileage_unit,
+       substring(model_text, 1, 1) || lower(substring(model_text, 2)) AS model,
+       type_name AS model_variant, 'false' AS price_on_request, 'car' AS type,
+       CAST(NULL AS VARCHAR) AS zip, CAST(NULL AS VARCHAR) AS manufacture_month,
+       CASE WHEN "extracted-unit-ConsumptionTotalText" = 'l/100km' THEN 'l_km_consumption' END
+           AS fuel_consumption_unit
+FROM t
+"""
+
+PLAIN_PIVOT_SQL = """
+SELECT id, Properties, InteriorColorText, ConsumptionRatingText, Km, BodyColorText, TransmissionTypeText,
+       Seats, DriveTypeText, City, Ccm, FirstRegMonth, FirstRegYear, FuelTypeText, ConsumptionTotalText,
+       Co2EmissionText, Hp, Doors, BodyTypeText, ConditionTypeText
+FROM ({pre})
+"""
+
+
+def normalised_products_sql() -> str:
+    return NORMALISED_PRODUCTS_SQL.format(pre=preprocessed_feed_sql(), passthrough=_PASS_THROUGH)
+
+
+def extracted_consumption_sql() -> str:
+    return EXTRACTED_CONSUMPTION_SQL.format(norm=normalised_products_sql(), passthrough=_PASS_THROUGH)
+
+
+def keyed_catalogue_sql() -> str:
+    return KEYED_CATALOGUE_SQL.format(ext=extracted_consumption_sql())
+
+
+def catalogue_sql() -> str:
+    """Stage 4 without the key."""
+    return f"SELECT * EXCLUDE (id) FROM ({keyed_catalogue_sql()})"
+
+
+def plain_pivot_sql() -> str:
+    return PLAIN_PIVOT_SQL.format(pre=preprocessed_feed_sql(plain=True))
