@@ -63,10 +63,10 @@ SELECT delivery_id, line_no,
        json_extract_string(line, '$."Attribute Values"') AS attribute_value,
        json_extract_string(line, '$.entity_id') AS entity_id
 FROM feed_json
-WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+WHERE trim(line) <> '' AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 """
 
 QUARANTINE_BAD_FEED_LINES_SQL = """
 SELECT delivery_id, line_no, line FROM feed_json
-WHERE trim(line) <> '' AND NOT (json_valid(line) AND json_type(line) = 'OBJECT')
+WHERE trim(line) <> '' AND NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 """

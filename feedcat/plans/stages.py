@@ -69,8 +69,11 @@ def extract(df: DataFrame, spec: FeedSpec = CAR_FEED) -> DataFrame:
     return drop_columns(out, [src])
 
 
-def integrate(df: DataFrame, spec: FeedSpec = CAR_FEED, keep_key: bool = False) -> DataFrame:
-    """Stage 4: the 18 catalogue columns in order, optionally after the key.
+def integrate(
+    df: DataFrame, spec: FeedSpec = CAR_FEED, keep_key: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Stage 4: the 18 catalogue columns in order, optionally after the key
+    and the ``carry`` columns.
 
     ``mileage`` is the mileage text as a double when it is a plain number;
     ``model`` is re-cased like the make; the unit becomes the catalogue's
@@ -86,7 +89,7 @@ def integrate(df: DataFrame, spec: FeedSpec = CAR_FEED, keep_key: bool = False)
     out = rename_columns(out, {"type_name": "model_variant", spec.city_source: "city", spec.car_type_source: "carType"})
     out = add_constants(out, CATALOGUE_CONSTANTS)
     out = add_null_columns(out, {c: "string" for c in CATALOGUE_UNFILLED})
-    return select_target(out, ([spec.key] if keep_key else []) + list(CATALOGUE_NAMES))
+    return select_target(out, ([spec.key] if keep_key else []) + list(carry) + list(CATALOGUE_NAMES))
 
 
 def catalogue_rows(
