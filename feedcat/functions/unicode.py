@@ -13,12 +13,13 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's UDF code by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """NFC composition: a decomposed ``'u' + U+0308`` becomes ``'ü'``."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
