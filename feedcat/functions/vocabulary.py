@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcat.operators.joins import small_side
+from feedcat.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from feedcat.spec import MISSING_TRANSLATION
 
 COLOR = "color"
@@ -42,29 +42,42 @@ def translate(
     vocabulary: str,
     output: str,
     default: str | None = MISSING_TRANSLATION,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Appends ``output``: the translation of column ``source``.
 
     Rows are neither added nor removed; a miss or NULL gives ``default``.
+    The vocabulary is broadcast when ``broadcast`` is true, or when it is
+    None and the vocabulary table is proven small; otherwise both sides are
+    shuffled on the text.
     """
+    if broadcast is None:
+        broadcast = vocabulary_is_small(vocab)
     tag = uuid.uuid4().hex[:8]
     src, tgt = f"_src_{tag}", f"_tgt_{tag}"
-    mapping = small_side(
-        vocabulary_map(vocab, vocabulary).select(F.col("source_text").alias(src), F.col("target_text").alias(tgt))
-    )
+    mapping = vocabulary_map(vocab, vocabulary).select(F.col("source_text").alias(src), F.col("target_text").alias(tgt))
+    if broadcast:
+        mapping = F.broadcast(mapping)
     joined = df.join(mapping, df[source] == mapping[src], "left")
     translated = F.coalesce(F.col(tgt), F.lit(default)) if default is not None else F.col(tgt)
     return joined.withColumn(output, translated).drop(src, tgt)
 
 
-def translate_color(df: DataFrame, source: str, vocab: DataFrame, output: str = "color") -> DataFrame:
-    return translate(df, source, vocab, COLOR, output)
+def vocabulary_is_small(vocab: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when the whole vocabulary table is proven small enough to broadcast."""
+    return has_at_most(vocab, max_rows)
+
+
+def translate_color(
+    df: DataFrame, source: str, vocab: DataFrame, output: str = "color", broadcast: bool | None = None
+) -> DataFrame:
+    return translate(df, source, vocab, COLOR, output, broadcast=broadcast)
 
 
 def translate_transmission(
-    df: DataFrame, source: str, vocab: DataFrame, output: str = "transmissionType"
+    df: DataFrame, source: str, vocab: DataFrame, output: str = "transmissionType", broadcast: bool | None = None
 ) -> DataFrame:
-    return translate(df, source, vocab, TRANSMISSION, output)
+    return translate(df, source, vocab, TRANSMISSION, output, broadcast=broadcast)
 
 
 # SQL function names under which each vocabulary is registered.

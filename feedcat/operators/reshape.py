@@ -61,9 +61,9 @@ def pivot_attributes(
     are taken from the key's first line, NULLs included.
     """
     order = _col(order)
-    aggs: list[Column] = []
-    if headers:
-        aggs.append(first_values(headers, order).alias("_first"))
+    # One aggregate per header (not one struct) so unused headers are pruned
+    # from the scan.
+    aggs: list[Column] = [F.min_by(F.col(h), order).alias(f"_h{i}") for i, h in enumerate(headers)]
     sources = list(dict.fromkeys(src for _, src in attributes if src is not None))
     slots = {src: f"_a{i}" for i, src in enumerate(sources)}
     for src, slot in slots.items():
@@ -72,7 +72,7 @@ def pivot_attributes(
         aggs.append(F.count(F.lit(1)).alias("_n"))
     wide = df.groupBy(key).agg(*aggs)
     columns = [F.col(key)]
-    columns += [F.col(f"_first.{h}").alias(h) for h in headers]
+    columns += [F.col(f"_h{i}").alias(h) for i, h in enumerate(headers)]
     for out, src in attributes:
         columns.append(F.col(slots[src]).alias(out) if src is not None else F.lit(None).cast("string").alias(out))
     return wide.select(*columns)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcat.functions.text import piece, recode_unit, sentence_case, strict_double
-from feedcat.functions.vocabulary import translate_color, translate_transmission
+from feedcat.functions.vocabulary import translate_color, translate_transmission, vocabulary_is_small
 from feedcat.operators.conform import add_constants, add_null_columns, drop_columns, rename_columns, select_target
 from feedcat.operators.reshape import pivot_attributes
 from feedcat.spec import CAR_FEED, CATALOGUE_CONSTANTS, CATALOGUE_NAMES, CATALOGUE_UNFILLED, FeedSpec
@@ -52,8 +52,9 @@ def normalise(df: DataFrame, vocab: DataFrame, spec: FeedSpec = CAR_FEED) -> Dat
     The colour and make source columns are consumed; the transmission text
     stays. Untranslatable values give the text ``'null'``.
     """
-    out = translate_color(df, spec.color_source, vocab, "color")
-    out = translate_transmission(out, spec.transmission_source, vocab, "transmissionType")
+    small = vocabulary_is_small(vocab)
+    out = translate_color(df, spec.color_source, vocab, "color", broadcast=small)
+    out = translate_transmission(out, spec.transmission_source, vocab, "transmissionType", broadcast=small)
     out = out.withColumn("make", sentence_case("make_text"))
     return drop_columns(out, ["make_text", spec.color_source])
 
