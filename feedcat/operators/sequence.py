@@ -1,9 +1,12 @@
 """Order-dependent operators computed without a single global partition.
 
-A running maximum over a total order is a scan. It is split into blocks by
-range-partitioning on the order columns: each block scans its own rows, the
-per-block maxima (one row per block, so a bounded, broadcastable table) are
-scanned once, and each row combines its block's prefix with its own.
+A running maximum over a total order is a scan. It is split into blocks of
+consecutive rows: block boundaries are approximate quantiles of the leading
+order column (a short list of numbers), and a row's block is the number of
+boundaries at or below its key, a pure expression, so every recomputation
+puts a row in the same block. Each block scans its own rows; the per-block
+maxima (one row per block, a bounded and broadcast table) are scanned once;
+each row combines its block's prefix with its own.
 """
 
 from __future__ import annotations
@@ -12,28 +15,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _numeric_key(df: DataFrame, column: str) -> Column:
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(column)).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(column)).cast("double")
+    return F.col(column).cast("double")
+
+
+def block_of(df: DataFrame, column: str, blocks: int, relative_error: float = 0.001) -> Column:
+    """Block number of each row: non-decreasing in ``column``, about equal sizes."""
+    key = _numeric_key(df, column)
+    probs = [i / blocks for i in range(1, blocks)]
+    bounds = sorted({b for b in df.select(key.alias("_k")).approxQuantile("_k", probs, relative_error) if b is not None})
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= key))
+
+
 def prior_max(
     df: DataFrame,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     value: str,
     output: str,
     blocks: int | None = None,
 ) -> DataFrame:
     """Adds ``output``: the largest ``value`` among rows strictly before each
-    row in ``order`` (NULL for the first row). ``order`` must be unique."""
+    row in ``order`` (NULL for the first row). ``order`` must be unique and
+    non-NULL; its first column decides the blocks."""
     spark = df.sparkSession
     n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_block", F.spark_partition_id())
-    within = Window.partitionBy("_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max(value).over(within))
-    per_block = local.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    keyed = df.withColumn("_block", block_of(df, order[0], n))
+    within = Window.partitionBy("_block").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_local", F.max(value).over(within))
+    per_block = keyed.groupBy("_block").agg(F.max(value).alias("_block_max"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     block_prior = per_block.select("_block", F.max("_block_max").over(before).alias("_block_prior"))
     joined = local.join(F.broadcast(block_prior), "_block", "left")
