@@ -534,3 +534,31 @@ def parse_mileage(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_mileage_sql() -> str:
     return PARSE_MILEAGE_SQL.format(pre=stage_queries.preprocessed_feed_sql())
+
+
+REKEYED_PRODUCT_CLUSTERS_SQL = """
+WITH RECURSIVE pairs AS (SELECT DISTINCT entity_id, id FROM feed_lines WHERE entity_id IS NOT NULL AND id IS NOT NULL),
+hub AS (SELECT entity_id, min(id) AS h FROM pairs GROUP BY entity_id),
+e AS (SELECT p.id AS a, hub.h AS b FROM pairs p JOIN hub USING (entity_id) WHERE p.id <> hub.h),
+edges AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(node, label) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION
+  SELECT edges.b, reach.label FROM reach JOIN edges ON reach.node = edges.a),
+comp AS (SELECT node, min(label) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""
+
+
+def rekeyed_product_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys linked through shared entity ids, followed transitively."""
+    from feedcat.operators.graph import connected_components, star_edges
+
+    edges = star_edges(tables.feed_lines(spark, folder), "entity_id", "id")
+    components = connected_components(edges)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (
+        components.join(sizes, "component")
+        .filter(F.col("cluster_size") >= 2)
+        .select(F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size")
+    )
