@@ -62,8 +62,16 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
 
     Refuses to write a version that is already committed.
     """
+    return write_version_at(df, root, version)[0]
+
+
+def write_version_at(df: DataFrame, root: str, version: int | None = None, last: int | None = -1) -> tuple[int, str]:
+    """As :func:`write_version`, also returning the data path. A caller that
+    is the root's only writer may pass the ``last`` committed version it
+    knows (None for none) to skip reading the log."""
     spark = df.sparkSession
-    last = latest_version(spark, root)
+    if last == -1:
+        last = latest_version(spark, root)
     if version is None:
         version = 1 if last is None else last + 1
     elif last is not None and version <= last:
@@ -71,7 +79,20 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     path = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     _commit(spark, root, version, path)
-    return version
+    return version, path
+
+
+def version_path(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, str]:
+    """Version number and data path of a committed version (newest by default)."""
+    log = version_log(spark, root)
+    if version is None:
+        version = latest_version(spark, root)
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {root}")
+    row = log.filter(F.col("version") == version).select("path").first()
+    if row is None:
+        raise FileNotFoundError(f"version {version} is not committed under {root}")
+    return version, row["path"]
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:

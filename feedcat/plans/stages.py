@@ -46,13 +46,15 @@ def preprocess(feed: DataFrame, spec: FeedSpec = CAR_FEED, order: Column | str |
     )
 
 
-def normalise(df: DataFrame, vocab: DataFrame, spec: FeedSpec = CAR_FEED) -> DataFrame:
+def normalise(
+    df: DataFrame, vocab: DataFrame, spec: FeedSpec = CAR_FEED, broadcast_vocab: bool | None = None
+) -> DataFrame:
     """Stage 2: appends ``color``, ``transmissionType`` and ``make``.
 
     The colour and make source columns are consumed; the transmission text
     stays. Untranslatable values give the text ``'null'``.
     """
-    small = vocabulary_is_small(vocab)
+    small = vocabulary_is_small(vocab) if broadcast_vocab is None else broadcast_vocab
     out = translate_color(df, spec.color_source, vocab, "color", broadcast=small)
     out = translate_transmission(out, spec.transmission_source, vocab, "transmissionType", broadcast=small)
     out = out.withColumn("make", sentence_case("make_text"))
