@@ -18,6 +18,7 @@ applied twice or skipped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,16 @@ def _sources(spec: FeedSpec) -> list[str]:
     return list(dict.fromkeys(s for _, s in spec.attributes if s is not None))
 
 
-def pivot_state(lines: DataFrame, spec: FeedSpec = CAR_FEED) -> DataFrame:
-    """Combinable per-product state of a set of lines (NULL keys rejected)."""
+def pivot_state(lines: DataFrame, spec: FeedSpec = CAR_FEED, by: tuple[str, ...] = ()) -> DataFrame:
+    """Combinable per-product state of a set of lines (NULL keys rejected),
+    optionally per value of the ``by`` columns as well."""
     order = F.col(spec.order_col)
     aggs = [F.min(order).alias("first_seq")]
     aggs += [F.min_by(F.col(h), order).alias(h) for h in spec.headers]
     for i, src in enumerate(_sources(spec)):
         hit = F.when(F.col(spec.name_col) == src, order)
         aggs += [F.max_by(F.col(spec.value_col), hit).alias(f"v{i}"), F.max(hit).alias(f"s{i}")]
-    return reject_null_keys(lines, spec.key).groupBy(spec.key).agg(*aggs)
+    return reject_null_keys(lines, spec.key).groupBy(*by, spec.key).agg(*aggs)
 
 
 def combine_states(old: DataFrame, new: DataFrame, spec: FeedSpec = CAR_FEED) -> DataFrame:
@@ -118,13 +120,18 @@ def merge_deliveries(
     # This run is the only writer of ``root``: track versions and paths here
     # instead of re-reading the commit logs after every delivery.
     small_vocab = vocabulary_is_small(vocab)
+    # Every pending delivery's per-product state in one grouped pass over the
+    # feed, stored by delivery so each step reads only its own slice.
+    partials_path = f"{root}/_partials/run-{uuid.uuid4().hex}"
+    pending_ids = deliveries.filter(F.col("delivery_id").isin(order)).select("delivery_id")
+    lines = feed.join(F.broadcast(pending_ids) if len(order) <= 100_000 else pending_ids, "delivery_id", "left_semi")
+    pivot_state(lines, spec, by=("delivery_id",)).write.partitionBy("delivery_id").parquet(partials_path)
     cat_version, cat_path = versions.version_path(spark, cat_root)
     state_version = versions.latest_version(spark, state_root)
     state_path = versions.version_path(spark, state_root, state_version)[1] if state_version else None
     for delivery_id in order:
         step += 1
-        lines = feed.filter(F.col("delivery_id") == delivery_id)
-        touched = pivot_state(lines, spec)
+        touched = spark.read.parquet(partials_path).filter(F.col("delivery_id") == delivery_id).drop("delivery_id")
         if state_path is None:
             state = touched
         else:

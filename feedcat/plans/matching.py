@@ -110,12 +110,17 @@ def listing_tokens(products: DataFrame) -> Column:
     return F.array_distinct(F.filter(F.concat(words, features), lambda t: F.length(t) > 0))
 
 
-def minhash(tokens: Column, hashes: int) -> Column:
-    """MinHash signature: per seed, the smallest 64-bit hash of any token."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(hashes - 1)),
-        lambda seed: F.array_min(F.transform(tokens, lambda t: F.xxhash64(seed, t))),
-    )
+def minhash_signatures(listings: DataFrame, tokens: Column, hashes: int, key: str = "id") -> DataFrame:
+    """``key, sig``: per seed, the smallest 64-bit hash of any of the tokens.
+
+    Tokens are exploded and the per-seed minima are plain ``min`` aggregates
+    over fixed-width hashes, so the work stays in generated code and is
+    combined map-side before the shuffle on the key.
+    """
+    exploded = listings.select(key, F.explode(tokens).alias("_t"))
+    hashed = exploded.select(key, *[F.xxhash64(F.lit(i), F.col("_t")).alias(f"_m{i}") for i in range(hashes)])
+    mins = hashed.groupBy(key).agg(*[F.min(f"_m{i}").alias(f"_m{i}") for i in range(hashes)])
+    return mins.select(key, F.array(*[F.col(f"_m{i}") for i in range(hashes)]).alias("sig"))
 
 
 def near_duplicate_listings(
@@ -136,9 +141,7 @@ def near_duplicates(listings: DataFrame, bands: int = 8, rows: int = 4, min_simi
     ``Properties`` and ``SellerNotes`` columns (see
     :func:`near_duplicate_listings`)."""
     products = listings.filter(F.col("id").isNotNull())
-    signed = products.select("id", minhash(listing_tokens(products), bands * rows).alias("sig")).filter(
-        F.size("sig") > 0
-    )
+    signed = minhash_signatures(products, listing_tokens(products), bands * rows)
     buckets = signed.select(
         "id",
         F.explode(
