@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedcat.operators import merge, versions
+from feedcat.operators.sequence import keyed_neighbours
 from feedcat.plans import catalogue as stage_queries
 from feedcat.session import scratch_path
 from feedcat.sources import tables
@@ -134,24 +135,27 @@ def product_history(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
     States in order: the catalogue row (if any), then each received update
     by ``update_seq``. Because an update equal to the current state adds no
-    version, comparing each state with the one just before it decides.
+    version, comparing each state with the one just before it decides. The
+    neighbour lookups are block-wise (see :func:`keyed_neighbours`), so a
+    product with very many changes is not handled by a single task.
     """
+    first_order = F.lit(-(2**63)).cast("bigint")
     base = existing.select("id", F.lit(None).cast("bigint").alias("from_seq"), *CATALOGUE_NAMES)
     received = merge.reject_null_keys(updates).dropDuplicates(["update_seq"])
     states = base.unionByName(received.select("id", F.col("update_seq").alias("from_seq"), *CATALOGUE_NAMES))
-    order = Window.partitionBy("id").orderBy(F.col("from_seq").asc_nulls_first())
-    changed = F.lit(False)
+    states = states.withColumn("_ord", F.coalesce(F.col("from_seq"), first_order))
+    marked = keyed_neighbours(states, "id", "_ord", CATALOGUE_NAMES)
+    changed = F.col("_prev").isNull()
     for c in CATALOGUE_NAMES:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(order))
-    first = F.row_number().over(order) == 1
-    kept = states.withColumn("_keep", first | changed).filter("_keep").drop("_keep")
-    nxt = F.lead("from_seq").over(order)
-    return kept.select(
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
+    kept = marked.filter(changed).select("id", "from_seq", "_ord", *CATALOGUE_NAMES)
+    numbered = keyed_neighbours(kept, "id", "_ord")
+    return numbered.select(
         "id",
-        F.row_number().over(order).cast("int").alias("version"),
+        F.col("_rank").cast("int").alias("version"),
         "from_seq",
-        nxt.alias("to_seq"),
-        nxt.isNull().alias("is_current"),
+        F.col("_next_order").alias("to_seq"),
+        F.col("_next_order").isNull().alias("is_current"),
         *CATALOGUE_NAMES,
     )
 
