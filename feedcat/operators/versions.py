@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version INT, path STRING, committed_at TIMESTAMP"
+LOG_SCHEMA = "version INT, path STRING, committed_at TIMESTAMP, kind STRING, key STRING, note STRING"
 
 
 def _log_path(root: str) -> str:
@@ -40,13 +40,30 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return row["v"] if row else None
 
 
-def _commit(spark: SparkSession, root: str, version: int, path: str) -> None:
+def _commit(
+    spark: SparkSession, root: str, version: int, path: str, kind: str = "full", key: str | None = None,
+    note: str | None = None,
+) -> None:
     entry = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA
+        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), kind, key, note)], LOG_SCHEMA
     )
     entry.coalesce(1).write.mode("append").json(_log_path(root))
 
 
+def commit_delta(
+    spark: SparkSession, root: str, version: int, path: str | None, key: str, note: str | None = None, last: int | None = -1
+) -> None:
+    """Commits already written rows as a *delta* version: the previous
+    version with these rows replacing (or adding) the rows of their keys.
+    ``path`` None commits a version without changes. A caller that is the
+    root's only writer may pass the ``last`` version it knows."""
+    if last == -1:
+        last = latest_version(spark, root)
+    if last is None or version != last + 1:
+        raise ValueError(f"delta version {version} does not follow version {last} under {root}")
+    _commit(spark, root, version, path, "delta", key, note)
+
+
 def adopt_version(spark: SparkSession, root: str, path: str) -> int:
     """Registers an existing, never-modified Parquet dataset as the next
     version without copying it (for example the current catalogue as
@@ -96,13 +113,33 @@ def version_path(spark: SparkSession, root: str, version: int | None = None) ->
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """Reads a committed version; the newest one by default."""
-    log = version_log(spark, root)
+    """Reads a committed version; the newest one by default.
+
+    A delta version is resolved against the newest full version before it:
+    per key, the row of the latest version that holds the key.
+    """
     if version is None:
         version = latest_version(spark, root)
         if version is None:
             raise FileNotFoundError(f"no committed version under {root}")
-    row = log.filter(F.col("version") == version).select("path").first()
-    if row is None:
+    # The log has one small row per version.
+    entries = {
+        r["version"]: r
+        for r in version_log(spark, root).filter(F.col("version") <= version).collect()
+    }
+    if version not in entries:
         raise FileNotFoundError(f"version {version} is not committed under {root}")
-    return spark.read.parquet(row["path"])
+    full = max(v for v, r in entries.items() if (r["kind"] or "full") == "full")
+    base = spark.read.parquet(entries[full]["path"])
+    deltas = [entries[v] for v in sorted(entries) if v > full and entries[v]["path"] is not None]
+    if not deltas:
+        return base
+    key = deltas[0]["key"]
+    columns = base.columns
+    layers = base.withColumn("_v", F.lit(full))
+    for d in deltas:
+        layers = layers.unionByName(spark.read.parquet(d["path"]).select(*columns).withColumn("_v", F.lit(d["version"])))
+    newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns if c != key]), F.col("_v")).alias("_row")
+    return layers.groupBy(key).agg(newest).select(
+        *[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in columns]
+    )

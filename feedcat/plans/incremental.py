@@ -2,17 +2,17 @@
 
 For every product the job keeps a *pivot state*: the seq and headers of its
 first line, and per recognised attribute the value and seq of its last line
-with that name. States of disjoint line sets combine exactly (smaller first
-seq wins for headers, larger seq wins per attribute), so applying a delivery
-means aggregating only that delivery's lines and combining them with the
-stored state of the products it touches; the product's catalogue row then
+with that name. States of line sets combine exactly (smaller first seq wins
+for headers, larger seq wins per attribute; combining a state with itself
+changes nothing), so applying a delivery means aggregating only that
+delivery's lines and combining them with the states of the earlier
+deliveries of the products it touches; the product's catalogue row then
 reflects all of its lines so far.
 
-Deliveries are applied in order of arrival (then id). After each one, the
-new state and the new catalogue are written as new immutable versions and
-the delivery is recorded in a progress log; that record is the commit point.
-A stopped run resumes after the last recorded delivery, so no delivery is
-applied twice or skipped.
+Deliveries are applied in order of arrival (then id); each becomes a new
+immutable catalogue version whose log entry names the delivery, and that
+entry is the commit point. A stopped run resumes after the last committed
+delivery, so no delivery is applied twice or skipped.
 """
 
 from __future__ import annotations
@@ -20,19 +20,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedcat.functions.vocabulary import vocabulary_is_small
 from feedcat.operators import versions
-from feedcat.operators.merge import reject_null_keys, upsert_products
+from feedcat.operators.merge import reject_null_keys
 from feedcat.plans import stages
 from feedcat.spec import CAR_FEED, CATALOGUE_NAMES, FeedSpec
 
-PROGRESS_SCHEMA = "delivery_id BIGINT, step INT, catalogue_version INT, state_version INT, applied_at TIMESTAMP"
-
-
 def _sources(spec: FeedSpec) -> list[str]:
     return list(dict.fromkeys(s for _, s in spec.attributes if s is not None))
 
@@ -49,40 +45,21 @@ def pivot_state(lines: DataFrame, spec: FeedSpec = CAR_FEED, by: tuple[str, ...]
     return reject_null_keys(lines, spec.key).groupBy(*by, spec.key).agg(*aggs)
 
 
-def combine_states(old: DataFrame, new: DataFrame, spec: FeedSpec = CAR_FEED) -> DataFrame:
-    """Exact combination of the states of two disjoint line sets, per key."""
-    a, b = old.alias("a"), new.alias("b")
-    joined = a.join(b, F.col(f"a.{spec.key}") == F.col(f"b.{spec.key}"), "full")
-    a_first = F.col("b.first_seq").isNull() | (F.col("a.first_seq") < F.col("b.first_seq"))
-    cols = [F.coalesce(F.col(f"a.{spec.key}"), F.col(f"b.{spec.key}")).alias(spec.key)]
-    cols.append(F.when(a_first, F.col("a.first_seq")).otherwise(F.col("b.first_seq")).alias("first_seq"))
-    cols += [F.when(a_first, F.col(f"a.{h}")).otherwise(F.col(f"b.{h}")).alias(h) for h in spec.headers]
-    for i, _ in enumerate(_sources(spec)):
-        a_last = F.col(f"b.s{i}").isNull() | (F.col(f"a.s{i}") > F.col(f"b.s{i}"))
-        cols.append(F.when(a_last, F.col(f"a.v{i}")).otherwise(F.col(f"b.v{i}")).alias(f"v{i}"))
-        cols.append(F.when(a_last, F.col(f"a.s{i}")).otherwise(F.col(f"b.s{i}")).alias(f"s{i}"))
-    return joined.select(*cols)
-
-
-def state_to_catalogue(
-    state: DataFrame, vocab: DataFrame, spec: FeedSpec = CAR_FEED, broadcast_vocab: bool | None = None
-) -> DataFrame:
-    """Keyed catalogue rows from pivot states (stages 2-4)."""
-    slot = {src: f"v{i}" for i, src in enumerate(_sources(spec))}
-    pre = state.select(
-        spec.key,
-        *spec.headers,
-        *[(F.col(slot[s]) if s is not None else F.lit(None).cast("string")).alias(out) for out, s in spec.attributes],
-    )
-    norm = stages.normalise(pre, vocab, spec, broadcast_vocab)
-    return stages.integrate(stages.extract(norm, spec), spec, keep_key=True)
+def delivery_positions(deliveries: DataFrame) -> DataFrame:
+    """Tabular deliveries numbered 1, 2, ... in order of arrival, then id.
 
+    The manifest has one row per delivered file, so this numbering of
+    metadata runs in one partition.
+    """
+    order = Window.orderBy("received_at", "delivery_id")
+    lines = deliveries.filter(F.col("channel") == "lines")
+    return lines.select("delivery_id", F.row_number().over(order).alias("pos"))
 
-def applied_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).json(f"{root}/_applied")
-    except AnalysisException:
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
+
+def applied_deliveries(spark: SparkSession, root: str) -> list[int]:
+    """Deliveries already applied under ``root``, in order of application."""
+    log = versions.version_log(spark, f"{root}/catalogue").filter(F.col("note").isNotNull())
+    return [int(r["note"]) for r in log.orderBy("version").select("note").collect()]
 
 
 def merge_deliveries(
@@ -97,59 +74,66 @@ def merge_deliveries(
 ) -> int:
     """Applies the pending tabular deliveries in arrival order.
 
-    ``limit`` stops after that many deliveries (a later call resumes).
-    Returns the newest catalogue version under ``root/catalogue``.
+    The catalogue under ``root/catalogue`` starts as the given catalogue
+    (version 1); delivery k of this history is version k + 1, a delta version
+    holding the new rows of the products it touched, whose log entry names
+    the delivery. Pending deliveries are computed together: their per-product
+    partial states in one pass over their lines, combined in delivery order
+    with the states of earlier deliveries (stored under ``root/partials``),
+    and written as per-delivery deltas in one job. They are then committed
+    one at a time, in order; a stop leaves the uncommitted ones pending, and
+    the next call picks them up. ``limit`` applies at most that many.
+    Returns the newest catalogue version.
     """
-    cat_root, state_root = f"{root}/catalogue", f"{root}/state"
+    cat_root = f"{root}/catalogue"
     if versions.latest_version(spark, cat_root) is None:
         versions.adopt_version(spark, cat_root, catalogue_path)
-    done = applied_deliveries(spark, root)
-    step = done.agg(F.max("step")).first()[0] or 0
-    pending = (
-        deliveries.filter(F.col("channel") == "lines")
-        .join(done.select("delivery_id"), "delivery_id", "left_anti")
-        .orderBy("received_at", "delivery_id")
-        .select("delivery_id")
-    )
-    # The delivery list is metadata (one id per delivered file).
-    order = [r["delivery_id"] for r in pending.collect()]
+    last = versions.latest_version(spark, cat_root)
+    applied = set(applied_deliveries(spark, root))
+    positions = delivery_positions(deliveries)
+    # The pending list is metadata: one id per delivered file.
+    pending = [
+        (r["delivery_id"], r["pos"])
+        for r in positions.orderBy("pos").collect()
+        if r["delivery_id"] not in applied
+    ]
     if limit is not None:
-        order = order[:limit]
-    if not order:
-        return versions.latest_version(spark, cat_root)
-    # This run is the only writer of ``root``: track versions and paths here
-    # instead of re-reading the commit logs after every delivery.
-    small_vocab = vocabulary_is_small(vocab)
-    # Every pending delivery's per-product state in one grouped pass over the
-    # feed, stored by delivery so each step reads only its own slice.
-    partials_path = f"{root}/_partials/run-{uuid.uuid4().hex}"
-    pending_ids = deliveries.filter(F.col("delivery_id").isin(order)).select("delivery_id")
-    lines = feed.join(F.broadcast(pending_ids) if len(order) <= 100_000 else pending_ids, "delivery_id", "left_semi")
-    pivot_state(lines, spec, by=("delivery_id",)).write.partitionBy("delivery_id").parquet(partials_path)
-    cat_version, cat_path = versions.version_path(spark, cat_root)
-    state_version = versions.latest_version(spark, state_root)
-    state_path = versions.version_path(spark, state_root, state_version)[1] if state_version else None
-    for delivery_id in order:
-        step += 1
-        touched = spark.read.parquet(partials_path).filter(F.col("delivery_id") == delivery_id).drop("delivery_id")
-        if state_path is None:
-            state = touched
-        else:
-            old = spark.read.parquet(state_path)
-            keys = touched.select(spec.key)
-            combined = combine_states(old.join(keys, spec.key, "left_semi"), touched, spec)
-            state = old.join(keys, spec.key, "left_anti").unionByName(combined)
-        state_version, state_path = versions.write_version_at(state, state_root, last=state_version)
-        new_state = spark.read.parquet(state_path).join(touched.select(spec.key), spec.key, "left_semi")
-        changed = state_to_catalogue(new_state, vocab, spec, small_vocab)
-        current = spark.read.parquet(cat_path).select("id", *CATALOGUE_NAMES)
-        cat_version, cat_path = versions.write_version_at(upsert_products(current, changed), cat_root, last=cat_version)
-        record = spark.createDataFrame(
-            [(delivery_id, step, cat_version, state_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            PROGRESS_SCHEMA,
-        )
-        record.coalesce(1).write.mode("append").json(f"{root}/_applied")
-    return cat_version
+        pending = pending[:limit]
+    if not pending:
+        return last
+    run = uuid.uuid4().hex
+    wanted = spark.createDataFrame([(d,) for d in applied | {d for d, _ in pending}], "delivery_id bigint")
+    pending_ids = spark.createDataFrame([(d,) for d, _ in pending], "delivery_id bigint")
+    new_lines = feed.join(F.broadcast(pending_ids), "delivery_id", "left_semi")
+    pivot_state(new_lines, spec, by=("delivery_id",)).write.parquet(f"{root}/partials/run-{run}")
+    # Partial states of every applied or pending delivery; a delivery stored
+    # twice (by an attempt that stopped) combines to the same state.
+    partials = spark.read.parquet(f"{root}/partials/run-*").join(F.broadcast(wanted), "delivery_id", "left_semi")
+    touched = partials.join(F.broadcast(pending_ids), "delivery_id", "left_semi").select(spec.key).distinct()
+    history = partials.join(touched, spec.key, "left_semi").join(F.broadcast(positions), "delivery_id")
+    so_far = Window.partitionBy(spec.key).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sources = _sources(spec)
+    running = {h: F.min_by(F.col(h), F.col("first_seq")).over(so_far) for h in spec.headers}
+    for i, _ in enumerate(sources):
+        running[f"v{i}"] = F.max_by(F.col(f"v{i}"), F.col(f"s{i}")).over(so_far)
+    after = history.withColumns(running).join(F.broadcast(pending_ids), "delivery_id", "left_semi")
+    slot = {src: f"v{i}" for i, src in enumerate(sources)}
+    pre = after.select(
+        spec.key,
+        "pos",
+        *spec.headers,
+        *[(F.col(slot[s]) if s is not None else F.lit(None).cast("string")).alias(out) for out, s in spec.attributes],
+    )
+    norm = stages.normalise(pre, vocab, spec, vocabulary_is_small(vocab))
+    rows = stages.integrate(stages.extract(norm, spec), spec, keep_key=True, carry=("pos",))
+    deltas_path = f"{root}/catalogue-deltas/run-{run}"
+    rows.write.partitionBy("pos").parquet(deltas_path)
+    written = {r["pos"] for r in spark.read.parquet(deltas_path).select("pos").distinct().collect()}
+    for delivery_id, pos in pending:
+        path = f"{deltas_path}/pos={pos}" if pos in written else None
+        versions.commit_delta(spark, cat_root, last + 1, path, spec.key, note=str(delivery_id), last=last)
+        last += 1
+    return last
 
 
 def incremental_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
