@@ -17,7 +17,6 @@ delivery, so no delivery is applied twice or skipped.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
