@@ -112,6 +112,13 @@ def version_path(spark: SparkSession, root: str, version: int | None = None) ->
     return version, row["path"]
 
 
+def deltas_since_full(spark: SparkSession, root: str) -> int:
+    """Number of committed delta versions after the newest full version."""
+    rows = version_log(spark, root).select("version", "kind").collect()
+    full = max((r["version"] for r in rows if (r["kind"] or "full") == "full"), default=0)
+    return sum(1 for r in rows if r["version"] > full)
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """Reads a committed version; the newest one by default.
 

@@ -70,13 +70,15 @@ def merge_deliveries(
     root: str,
     spec: FeedSpec = CAR_FEED,
     limit: int | None = None,
+    compact_every: int = 32,
 ) -> int:
     """Applies the pending tabular deliveries in arrival order.
 
     The catalogue under ``root/catalogue`` starts as the given catalogue
-    (version 1); delivery k of this history is version k + 1, a delta version
-    holding the new rows of the products it touched, whose log entry names
-    the delivery. Pending deliveries are computed together: their per-product
+    (version 1); each delivery adds a delta version holding the new rows of
+    the products it touched, whose log entry names the delivery. After
+    ``compact_every`` deltas a full version (same rows, no delivery) is
+    written, so reading a version never resolves a long chain. Pending deliveries are computed together: their per-product
     partial states in one pass over their lines, combined in delivery order
     with the states of earlier deliveries (stored under ``root/partials``),
     and written as per-delivery deltas in one job. They are then committed
@@ -128,10 +130,15 @@ def merge_deliveries(
     deltas_path = f"{root}/catalogue-deltas/run-{run}"
     rows.write.partitionBy("pos").parquet(deltas_path)
     written = {r["pos"] for r in spark.read.parquet(deltas_path).select("pos").distinct().collect()}
+    since_full = versions.deltas_since_full(spark, cat_root)
     for delivery_id, pos in pending:
         path = f"{deltas_path}/pos={pos}" if pos in written else None
         versions.commit_delta(spark, cat_root, last + 1, path, spec.key, note=str(delivery_id), last=last)
         last += 1
+        since_full += 1
+        if since_full >= compact_every:
+            last = versions.write_version_at(versions.read_version(spark, cat_root, last), cat_root, last=last)[0]
+            since_full = 0
     return last
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedcat.functions.text import sentence_case, strict_double, whole_number
 from feedcat.plans import stages
+from feedcat.session import materialise
 from feedcat.sources import tables
 from feedcat.spec import CAR_FEED_PLAIN
 
@@ -62,7 +63,9 @@ def product_features(products: DataFrame) -> DataFrame:
 
 
 def _feature_stages() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexers = [
+        StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
+    ]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -92,6 +95,8 @@ def predict_body_type(spark: SparkSession, folder: str) -> DataFrame:
     labelled = product_features(plain_products(spark, folder)).filter(
         F.col("id").isNotNull() & F.col("BodyTypeText").isNotNull()
     )
+    # Fitting makes several passes; the pivot behind the features runs once.
+    labelled = materialise(labelled, "body-type-features")
     held_out = F.col("id").endswith("7")
     model = body_type_model(labelled.filter(~held_out))
     labels = model.stages[0].labels
@@ -107,7 +112,7 @@ def estimate_missing_mileage(spark: SparkSession, folder: str) -> DataFrame:
     make is fit on products with a usable mileage; each product without one
     gets its estimate. Columns: id, km_text (as delivered), est_mileage.
     """
-    products = mileage_inputs(plain_products(spark, folder))
+    products = materialise(mileage_inputs(plain_products(spark, folder)), "mileage-features")
     known = products.filter(F.col("f_km_missing") == 0)
     unknown = products.filter(F.col("f_km_missing") == 1)
     model = fit_mileage_model(known)
@@ -125,7 +130,7 @@ def mileage_inputs(products: DataFrame) -> DataFrame:
 def fit_mileage_model(known: DataFrame):
     """Gradient-boosted mileage regression on rows with a usable mileage."""
     cats = ["make", "body"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexers = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     assembler = VectorAssembler(
         inputCols=[f"{c}_ix" for c in cats] + ["f_reg_year", "f_reg_year_missing", "f_hp", "f_hp_missing"],
         outputCol="features",

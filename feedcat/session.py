@@ -61,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/feedcat/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df, name: str):
+    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it
+    back: computed once, reused by several passes, and with its lineage cut,
+    so a lost executor costs a re-read rather than a recomputation."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -29,14 +29,15 @@ def test_stop_and_resume_apply_each_delivery_once(spark, small_folder):
         root,
     )
     order = [r.delivery_id for r in incremental.delivery_positions(tables.deliveries(spark, small_folder)).orderBy("pos").collect()]
-    assert incremental.merge_deliveries(spark, *args, limit=1) == 2
+    assert incremental.merge_deliveries(spark, *args, limit=1, compact_every=2) == 2
     assert incremental.applied_deliveries(spark, root) == order[:1]
     first = versions.read_version(spark, f"{root}/catalogue").select("id", *CATALOGUE_NAMES)
     assert spark_rows(first) == spark_rows(_expected(spark, small_folder, order[:1]))
-    final = incremental.merge_deliveries(spark, *args)
-    assert final == len(order) + 1
+    final = incremental.merge_deliveries(spark, *args, compact_every=2)
+    # One delta per delivery, and a full version after every second delta.
+    assert final == 1 + len(order) + len(order) // 2
     assert incremental.applied_deliveries(spark, root) == order
-    assert incremental.merge_deliveries(spark, *args) == final
+    assert incremental.merge_deliveries(spark, *args, compact_every=2) == final
     last = versions.read_version(spark, f"{root}/catalogue").select("id", *CATALOGUE_NAMES)
     assert spark_rows(last) == spark_rows(_expected(spark, small_folder, order))
     assert spark_rows(versions.read_version(spark, f"{root}/catalogue", 1)) == spark_rows(
