@@ -29,3 +29,16 @@ def add_null_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def select_target(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keeps the target columns, in target order."""
     return df.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def split_value_unit(df: DataFrame, column: str, separator: str = " ") -> DataFrame:
+    """Replaces ``column`` by ``extracted-value-<column>`` and
+    ``extracted-unit-<column>``: its first two pieces when cut at every
+    ``separator`` (no trimming; a missing piece is NULL, later ones dropped).
+    """
+    from feedcat.functions.text import piece
+
+    out = df.withColumns(
+        {f"extracted-value-{column}": piece(column, 0, separator), f"extracted-unit-{column}": piece(column, 1, separator)}
+    )
+    return out.drop(column)

@@ -14,9 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedcat.functions.text import piece, recode_unit, sentence_case, strict_double
+from feedcat.functions.text import recode_unit, sentence_case, strict_double
 from feedcat.functions.vocabulary import translate_color, translate_transmission, vocabulary_is_small
-from feedcat.operators.conform import add_constants, add_null_columns, drop_columns, rename_columns, select_target
+from feedcat.operators.conform import (
+    add_constants,
+    add_null_columns,
+    drop_columns,
+    rename_columns,
+    select_target,
+    split_value_unit,
+)
 from feedcat.operators.reshape import pivot_attributes
 from feedcat.spec import CAR_FEED, CATALOGUE_CONSTANTS, CATALOGUE_NAMES, CATALOGUE_UNFILLED, FeedSpec
 
@@ -67,9 +74,7 @@ def extract(df: DataFrame, spec: FeedSpec = CAR_FEED) -> DataFrame:
     The text is cut at every single blank, without trimming; the first two
     pieces are kept.
     """
-    src = spec.consumption_source
-    out = df.withColumns({value_column(spec): piece(src, 0), unit_column(spec): piece(src, 1)})
-    return drop_columns(out, [src])
+    return split_value_unit(df, spec.consumption_source)
 
 
 def integrate(

@@ -90,4 +90,21 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_one_shuffle_and_no_python_in_the_catalogue_plan(spark):
     plan = stages.catalogue_rows(_feed(spark), _vocab(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
+    # The feed is shuffled once, on the product key; the other exchanges
+    # only prepare the broadcast vocabulary.
+    assert plan.count("hashpartitioning(id#") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sql_functions_translate_like_the_dataframe_path(spark):
+    from feedcat.functions.vocabulary import COLOR, TRANSMISSION, register_vocabulary_functions, translate
+
+    vocab = _vocab(spark)
+    names = register_vocabulary_functions(spark, vocab)
+    # Made-up labels: exact, case, blanks, decomposed accent, NULL.
+    labels = ["rot", "rot mét.", "Schwarz", "rot ", "gru\u0308n", "Automat", "automat", "", None]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    for vocabulary in (COLOR, TRANSMISSION):
+        by_df = {r.label: r.t for r in translate(df, "label", vocab, vocabulary, "t").collect()}
+        by_sql = {r.label: r.t for r in df.select("label", F.call_function(names[vocabulary], F.col("label")).alias("t")).collect()}
+        assert by_df == by_sql
