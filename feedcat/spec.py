@@ -118,17 +118,17 @@ class FeedSpec:
 
 
 def _shifted_attributes() -> tuple[tuple[str, str | None], ...]:
-    # The established catalogue job shifts its last two wide columns by one:
+    # The catalogue's wide layout shifts its last two columns by one:
     # BodyTypeText stays empty, ConditionTypeText carries the body type and
-    # the condition attribute is lost. carType later reads ConditionTypeText,
-    # so the catalogue still holds the body type.
+    # the condition attribute is not kept. carType later reads
+    # ConditionTypeText, so the catalogue still holds the body type.
     pairs = [(a, a) for a in RECOGNISED_ATTRIBUTES]
     pairs[-2] = ("BodyTypeText", None)
     pairs[-1] = ("ConditionTypeText", "BodyTypeText")
     return tuple(pairs)
 
 
-# Profile that reproduces the established catalogue values at every stage.
+# Profile that produces the catalogue's values and layout at every stage.
 CAR_FEED = FeedSpec(attributes=_shifted_attributes(), car_type_source="ConditionTypeText")
 
 # Plain pivot: every recognised name in its own column.

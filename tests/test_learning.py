@@ -1,4 +1,4 @@
-"""Models judged on held-out rows; similarity search against brute force."""
+"""Models scored on held-out rows; similarity search against brute force."""
 
 import random
 
