@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedcat.llm.encoding import TextEncoder, read_spec
+from feedcat.llm.encoding import BATCH_BYTES, TextEncoder, read_spec
 from feedcat.llm.words import chunks
 from feedcat.session import materialise
 
@@ -152,7 +152,7 @@ def _pack_partition(spec: str, size: int, end_id: int, most_open: int, keep_ids:
             number += len(windows)
 
         for batch in batches:
-            for doc_ids, texts in chunks(*batch.columns, limit=8 << 20):
+            for doc_ids, texts in chunks(*batch.columns, limit=BATCH_BYTES):
                 ids, counts = encoder.ids(texts)
                 at = 0
                 for doc_id, n in zip(doc_ids.to_pylist(), counts.tolist(), strict=True):
