@@ -62,7 +62,8 @@ def fit_languages(
 
     draw = F.xxhash64("id", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
-    drawn = known.join(sizes, "lang").where(
+    # One row per language, as many as the model itself holds: small enough to broadcast.
+    drawn = known.join(F.broadcast(sizes), "lang").where(
         F.pmod(draw, F.lit(1 << 30)) * F.col("texts") < 2 * sample_per_language * (1 << 30)
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
