@@ -82,8 +82,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         for segment in range(0, BITS, SEGMENT_BITS)
         for bit in range(SEGMENT_BITS)
     ]
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        prints.select("fingerprint", F.explode(F.array(*variants)).alias("entry"))
+        prints.repartition(tasks, "fingerprint")  # few bytes now, 65 times as many rows next
+        .select("fingerprint", F.explode(F.array(*variants)).alias("entry"))
         .groupBy("entry")
         .agg(F.collect_set("fingerprint").alias("members"))
         .where(F.size("members") > 1)
