@@ -33,12 +33,14 @@ LATENESS = dt.timedelta(hours=6)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files of one table in ``folder``."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A streaming read of one table in ``folder``, whether it is a single
+    Parquet file or a folder of part files."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -104,3 +104,15 @@ def test_hourly_counts_and_late_lines_over_several_batches(spark):
     assert fs.late_lines(spark, root).count() > 0
     assert spark_rows(fs.hourly_counts(spark, root)) == sql_rows(con, jobs.STREAM_HOURLY_LINE_COUNTS_SQL)
     assert spark_rows(fs.late_lines(spark, root)) == sql_rows(con, jobs.STREAM_LATE_LINES_SQL)
+
+
+def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark, small_folder):
+    base = tempfile.mkdtemp(prefix="feedcat-parts-")
+    updates = tables.catalogue_updates(spark, small_folder)
+    updates.repartition(3).write.parquet(os.path.join(base, "catalogue_updates.parquet"))
+    seen = []
+    for n, folder in enumerate((small_folder, base)):
+        out = os.path.join(base, f"out-{n}")
+        fs.apply_catalogue_updates(fs.table_stream(spark, folder, "catalogue_updates"), out, f"{out}-checkpoint")
+        seen.append(spark_rows(fs.read_batches(spark, out).drop("batch")))
+    assert seen[0] and seen[0] == seen[1]
