@@ -9,7 +9,9 @@ delivery's lines and combining them with the states of the earlier
 deliveries of the products it touches; the product's catalogue row then
 reflects all of its lines so far.
 
-Deliveries are applied in order of arrival (then id); each becomes a new
+Pending deliveries are applied in order of arrival (then id), after those
+applied before, so one that is registered late adds to all that came earlier.
+Each becomes a new
 immutable catalogue version whose log entry names the delivery, and that
 entry is the commit point. A stopped run resumes after the last committed
 delivery, so no delivery is applied twice or skipped.
@@ -90,34 +92,33 @@ def merge_deliveries(
     if versions.latest_version(spark, cat_root) is None:
         versions.adopt_version(spark, cat_root, catalogue_path)
     last = versions.latest_version(spark, cat_root)
-    applied = set(applied_deliveries(spark, root))
-    positions = delivery_positions(deliveries)
-    # The pending list is metadata: one id per delivered file.
-    pending = [
-        (r["delivery_id"], r["pos"])
-        for r in positions.orderBy("pos").collect()
-        if r["delivery_id"] not in applied
-    ]
+    applied = applied_deliveries(spark, root)
+    # The lists of deliveries are metadata: one id per delivered file.
+    arrived = [r["delivery_id"] for r in delivery_positions(deliveries).orderBy("pos").collect()]
+    known = set(applied)
+    pending = [(d, len(applied) + n) for n, d in enumerate((d for d in arrived if d not in known), 1)]
     if limit is not None:
         pending = pending[:limit]
     if not pending:
         return last
     run = uuid.uuid4().hex
-    wanted = spark.createDataFrame([(d,) for d in applied | {d for d, _ in pending}], "delivery_id bigint")
-    pending_ids = spark.createDataFrame([(d,) for d, _ in pending], "delivery_id bigint")
-    new_lines = feed.join(F.broadcast(pending_ids), "delivery_id", "left_semi")
+    # Order of application; Spark broadcasts these lists while they are small.
+    in_order = [(d, n) for n, d in enumerate(applied, 1)] + pending
+    positions = spark.createDataFrame(in_order, "delivery_id bigint, pos int")
+    pending_ids = positions.where(F.col("pos") > len(applied)).select("delivery_id")
+    new_lines = feed.join(pending_ids, "delivery_id", "left_semi")
     pivot_state(new_lines, spec, by=("delivery_id",)).write.parquet(f"{root}/partials/run-{run}")
     # Partial states of every applied or pending delivery; a delivery stored
     # twice (by an attempt that stopped) combines to the same state.
-    partials = spark.read.parquet(f"{root}/partials/run-*").join(F.broadcast(wanted), "delivery_id", "left_semi")
-    touched = partials.join(F.broadcast(pending_ids), "delivery_id", "left_semi").select(spec.key).distinct()
-    history = partials.join(touched, spec.key, "left_semi").join(F.broadcast(positions), "delivery_id")
+    partials = spark.read.parquet(f"{root}/partials/run-*").join(positions, "delivery_id")
+    touched = partials.where(F.col("pos") > len(applied)).select(spec.key).distinct()
+    history = partials.join(touched, spec.key, "left_semi")
     so_far = Window.partitionBy(spec.key).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sources = _sources(spec)
     running = {h: F.min_by(F.col(h), F.col("first_seq")).over(so_far) for h in spec.headers}
     for i, _ in enumerate(sources):
         running[f"v{i}"] = F.max_by(F.col(f"v{i}"), F.col(f"s{i}")).over(so_far)
-    after = history.withColumns(running).join(F.broadcast(pending_ids), "delivery_id", "left_semi")
+    after = history.withColumns(running).where(F.col("pos") > len(applied))
     slot = {src: f"v{i}" for i, src in enumerate(sources)}
     pre = after.select(
         spec.key,

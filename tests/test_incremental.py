@@ -43,3 +43,15 @@ def test_stop_and_resume_apply_each_delivery_once(spark, small_folder):
     assert spark_rows(versions.read_version(spark, f"{root}/catalogue", 1)) == spark_rows(
         tables.catalogue(spark, small_folder)
     )
+
+
+def test_a_delivery_registered_late_adds_to_all_that_came_earlier(spark, small_folder):
+    root = tempfile.mkdtemp(prefix="feedcat-late-delivery-")
+    feed, deliveries = tables.feed_lines(spark, small_folder), tables.deliveries(spark, small_folder)
+    rest = tables.vocab_entries(spark, small_folder), tables.table_path(small_folder, "catalogue"), root
+    order = [r.delivery_id for r in incremental.delivery_positions(deliveries).orderBy("pos").collect()]
+    incremental.merge_deliveries(spark, feed, deliveries.where(F.col("delivery_id") != order[0]), *rest)
+    incremental.merge_deliveries(spark, feed, deliveries, *rest)
+    assert incremental.applied_deliveries(spark, root) == [*order[1:], order[0]]
+    last = versions.read_version(spark, f"{root}/catalogue").select("id", *CATALOGUE_NAMES)
+    assert spark_rows(last) == spark_rows(_expected(spark, small_folder, order))
