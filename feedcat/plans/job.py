@@ -34,15 +34,17 @@ from feedcat.sources.feed import read_feed
 from feedcat.spec import CAR_FEED, CATALOGUE_SCHEMA, FeedSpec
 
 STAGE_FOLDERS = ("preprocessed", "normalised", "extracted", "integrated")
-MARKER_SCHEMA = "stage STRING, status STRING, fingerprint STRING"
+MARKER_SCHEMA = "stage STRING, status STRING, fingerprint STRING, saved_as STRING"
 
 
 def _marker_path(root: str, stage: str) -> str:
     return f"{root.rstrip('/')}/_stages/{stage}"
 
 
-def _set_marker(spark: SparkSession, root: str, stage: str, status: str, fingerprint: str) -> None:
-    row = spark.createDataFrame([(stage, status, fingerprint)], MARKER_SCHEMA)
+def _set_marker(
+    spark: SparkSession, root: str, stage: str, status: str, fingerprint: str, saved_as: str | None = None
+) -> None:
+    row = spark.createDataFrame([(stage, status, fingerprint, saved_as)], MARKER_SCHEMA)
     row.coalesce(1).write.mode("overwrite").json(_marker_path(root, stage))
 
 
@@ -56,10 +58,30 @@ def completed_stages(spark: SparkSession, root: str, fingerprint: str) -> set[st
     return {r["stage"] for r in done.select("stage").collect()}
 
 
+def _digest(df: DataFrame) -> str:
+    """Number of rows and a sum over their hashes: the same in any order."""
+    row = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def input_fingerprint(feed: DataFrame, vocab: DataFrame, spec: FeedSpec) -> str:
-    """Identifies a run's input: the files read and the feed spec."""
-    parts = sorted(feed.inputFiles()) + ["|"] + sorted(vocab.inputFiles()) + ["|", repr(spec)]
-    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+    """Identifies a run's input: path, size and time of the feed's files (its
+    rows if it was not read from files), the vocabulary's rows, and the spec."""
+    files = feed.inputFiles()
+    if files:
+        found = feed.sparkSession.read.format("binaryFile").load(files)
+        feed = found.select("path", "length", "modificationTime")
+    return hashlib.sha256(json.dumps([_digest(feed), _digest(vocab), repr(spec)]).encode()).hexdigest()
+
+
+def _saved_pivot(spark: SparkSession, root: str, fingerprint: str) -> DataFrame | None:
+    """Stage 1 as an earlier run on the same input saved it, if it still exists."""
+    try:
+        markers = spark.read.schema(MARKER_SCHEMA).json(_marker_path(root, "pivot"))
+        row = markers.where((F.col("status") == "complete") & (F.col("fingerprint") == fingerprint)).first()
+        return spark.read.parquet(row["saved_as"]) if row else None
+    except AnalysisException:
+        return None
 
 
 def build_catalogue(
@@ -87,10 +109,14 @@ def build_catalogue(
     if not todo:
         return {s: folders[s] for s in wanted}
 
-    # Stage 1 is saved once as Parquet in shared scratch space and read back.
-    stage1_path = scratch_path(spark, "preprocessed")
-    stages.preprocess(feed, spec).write.parquet(stage1_path)
-    pre = spark.read.parquet(stage1_path)
+    # Stage 1 is saved once as Parquet in shared scratch space and read back;
+    # a restarted run finds it there.
+    pre = _saved_pivot(spark, root, fingerprint)
+    if pre is None:
+        stage1_path = scratch_path(spark, "preprocessed")
+        stages.preprocess(feed, spec).write.parquet(stage1_path)
+        _set_marker(spark, root, "pivot", "complete", fingerprint, stage1_path)
+        pre = spark.read.parquet(stage1_path)
     last = STAGE_FOLDERS.index(todo[-1])
     persisted: list[DataFrame] = []
 

@@ -80,3 +80,23 @@ def test_json_lines_input(spark, inputs):
     folders = job.run(spark, src, os.path.join(base, "out-json"), vocab=vocab)
     row = job.integrated_rows(spark, folders).first()
     assert (row.color, row.make, row.mileage, row.model) == ("green", "Bmw", 31900.0, "X3")
+
+
+def test_a_changed_feed_or_vocabulary_rebuilds_every_stage(spark, inputs):
+    base, feed_path, vocab = inputs
+    root = os.path.join(base, "out")
+    job.run(spark, feed_path, root, vocab=vocab)
+    first = job.input_fingerprint(job.read_feed(spark, feed_path), vocab, job.CAR_FEED)
+    other = vocab.limit(1)
+    assert job.input_fingerprint(job.read_feed(spark, feed_path), other, job.CAR_FEED) != first
+    changed = spark.createDataFrame(golden_lines()[:1], FEED_SCHEMA)
+    changed.write.mode("overwrite").parquet(feed_path)
+    assert job.integrated_rows(spark, job.run(spark, feed_path, root, vocab=vocab)).count() == 1
+
+
+def test_restart_reads_the_saved_pivot(spark, inputs, monkeypatch):
+    base, feed_path, vocab = inputs
+    root, feed = os.path.join(base, "out"), job.read_feed(spark, feed_path)
+    job.build_catalogue(spark, feed, vocab, root, until="normalised")
+    monkeypatch.setattr(job.stages, "preprocess", lambda *a: pytest.fail("stage 1 ran again"))
+    assert job.integrated_rows(spark, job.build_catalogue(spark, feed, vocab, root)).count() == 3
