@@ -42,3 +42,12 @@ def test_csv_round_trip_keeps_null_empty_and_null_text_apart(spark):
     back = read_csv(spark, path, schema)
     key = lambda r: tuple("" if v is None else str(v) for v in r)
     assert sorted(map(tuple, back.collect()), key=key) == sorted(rows, key=key)
+
+
+def test_any_json_line_leaves_the_rest_of_a_delivery_loadable(spark):
+    # Made up for the test: too deep to parse, and half of a character pair.
+    lines = ["[" * 100_000, '{"id": "1", "MakeText": "a\\ud800b"}', '{"id": "2", "x": ' + "[" * 5000 + "]" * 5000 + "}"]
+    df = spark.createDataFrame([(n, x) for n, x in enumerate(lines)], "line_no int, line string")
+    rows = {r.line_no: r for r in parsed_feed(df, ["line_no"]).collect()}
+    assert rows[1].make_text == "a\ufffdb"
+    assert 0 not in rows and {r.line_no for r in quarantined_lines(df, ["line_no"]).collect()} | set(rows) == {0, 1, 2}
