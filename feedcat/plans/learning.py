@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     IndexToString,
-    OneHotEncoder,
+    SQLTransformer,
     StringIndexer,
+    TargetEncoder,
     VectorAssembler,
 )
 from pyspark.ml.regression import GBTRegressor
@@ -63,18 +65,14 @@ def product_features(products: DataFrame) -> DataFrame:
 
 
 def _feature_stages() -> list:
-    indexers = [
-        StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
-    )
+    # Hashed, so no dictionary of texts grows with the data.
+    categories = FeatureHasher(inputCols=CATEGORICAL, outputCol="_categories", numFeatures=1 << 12)
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 12)
     assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["_tf"] + NUMERIC + [f"{c}_missing" for c in NUMERIC],
+        inputCols=["_categories", "_tf"] + NUMERIC + [f"{c}_missing" for c in NUMERIC],
         outputCol="features",
     )
-    return [*indexers, encoder, hashed, assembler]
+    return [categories, hashed, assembler]
 
 
 def plain_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,12 +126,28 @@ def mileage_inputs(products: DataFrame) -> DataFrame:
 
 
 def fit_mileage_model(known: DataFrame):
-    """Gradient-boosted mileage regression on rows with a usable mileage."""
+    """Gradient-boosted mileage regression on rows with a usable mileage.
+
+    Make and body type enter as their mean mileage, so there may be any number
+    of them.
+    """
     cats = ["make", "body"]
     indexers = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
+    means = TargetEncoder(
+        inputCols=[f"{c}_ix" for c in cats],
+        outputCols=[f"{c}_km" for c in cats],
+        labelCol="f_km",
+        targetType="continuous",
+        handleInvalid="keep",
+        smoothing=5.0,
+    )
+    # The sum drops the note that these columns came from categories.
+    plain = SQLTransformer(
+        statement=f"SELECT *, {', '.join(f'{c}_km + 0 AS {c}_mean_km' for c in cats)} FROM __THIS__"
+    )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_ix" for c in cats] + ["f_reg_year", "f_reg_year_missing", "f_hp", "f_hp_missing"],
+        inputCols=[f"{c}_mean_km" for c in cats] + ["f_reg_year", "f_reg_year_missing", "f_hp", "f_hp_missing"],
         outputCol="features",
     )
-    regressor = GBTRegressor(labelCol="f_km", maxIter=20, maxDepth=5, maxBins=64, seed=11)
-    return Pipeline(stages=[*indexers, assembler, regressor]).fit(known)
+    regressor = GBTRegressor(labelCol="f_km", maxIter=20, maxDepth=5, seed=11)
+    return Pipeline(stages=[*indexers, means, plain, assembler, regressor]).fit(known)

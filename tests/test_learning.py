@@ -41,6 +41,16 @@ def test_estimates_cover_every_product_without_mileage(spark, small_folder):
     assert est.count() == est.select("id").distinct().count() > 0
 
 
+def test_mileage_model_takes_a_thousand_makes(spark):
+    # Made-up cars: mileage depends on the make.
+    rows = [(f"make {n % 1000}", "body", 1000.0 * (n % 10), 2010.0, 0.0, 90.0, 0.0) for n in range(3000)]
+    known = spark.createDataFrame(
+        rows, "make string, body string, f_km double, f_reg_year double, f_reg_year_missing double, f_hp double, f_hp_missing double"
+    )
+    scored = learning.fit_mileage_model(known).transform(known)
+    assert scored.agg(F.avg(F.abs(F.col("prediction") - F.col("f_km")))).first()[0] < 1000
+
+
 def _jaccard(a, b):
     return len(a & b) / len(a | b)
 
