@@ -83,7 +83,7 @@ FROM ({keyed}) GROUP BY ALL
 
 def mileage_band_by_body_type(spark: SparkSession, folder: str, band: int = 25000) -> DataFrame:
     """Products per body type over fixed-width mileage bands."""
-    start = (F.floor(F.col("mileage") / band) * band).cast("bigint")
+    start = F.try_multiply(F.floor(F.col("mileage") / band), F.lit(band)).cast("bigint")  # absurd mileages: NULL
     return _keyed(spark, folder).groupBy("carType", start.alias("band_start")).agg(F.count(F.lit(1)).alias("products"))
 
 

@@ -78,7 +78,9 @@ def suggest_vocabulary_entries(spark: SparkSession, folder: str, min_score: floa
         .withColumn("score", F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared")))
     )
     best = shared.groupBy("vocabulary", "source_text").agg(
-        F.max_by(F.struct("suggested_source", "suggested_target", "score"), F.col("score")).alias("_best")
+        F.max_by(
+            F.struct("suggested_source", "suggested_target", "score"), F.struct("score", "suggested_source")
+        ).alias("_best")
     )
     out = missed.join(best, ["vocabulary", "source_text"], "left").select(
         "vocabulary",
