@@ -17,7 +17,9 @@ their length, up to ``window``; where nothing repeats, nothing is extended.
 
 Whole copies of a text are settled beforehand by their text hash, so a large
 group of copies costs one document's windows. Texts move through one shuffle
-that all steps share; hashes travel without their texts.
+that all steps share; hashes travel without their texts. A passage in very many
+documents doesn't fill one task either: documents read together settle it among
+themselves, and only the first of them is compared with the rest.
 """
 
 from __future__ import annotations
@@ -59,18 +61,20 @@ def remove_repeated_passages(
 
     half = (window + 1) // 2
     units = texts.join(firsts.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi")
-    short = units.mapInArrow(_representatives(window, half), "doc long, part long")
-    by_part = Window.partitionBy("part")
+    short = units.mapInArrow(_representatives(window, half), "doc long, part long, spread int, shared boolean")
+    by_part = Window.partitionBy("part", "spread")
     repeated = (
-        short.select("doc", "part", F.min("doc").over(by_part).alias("lo"), F.max("doc").over(by_part).alias("hi"))
-        .where("lo < hi")
+        short.withColumns({"lo": F.min("doc").over(by_part), "hi": F.max("doc").over(by_part)})
+        .where("shared or lo < hi")
         .groupBy("doc")
         .agg(F.collect_set("part").alias("parts"))
     )
-    full = texts.join(repeated, "doc").mapInArrow(_extended(window, half), "doc long, run long, check int")
+    full = texts.join(repeated, "doc").mapInArrow(
+        _extended(window, half), "doc long, run long, check int, spread int, shared boolean"
+    )
     owned = (
-        full.withColumn("owner", F.min("doc").over(Window.partitionBy("run", "check")))
-        .where("owner < doc")
+        full.withColumn("owner", F.min("doc").over(Window.partitionBy("run", "check", "spread")))
+        .where("shared or owner < doc")
         .select("doc", "run", F.lit(None).cast("long").alias("whole"))
     )
     marks = (
@@ -115,9 +119,11 @@ def _representatives(window: int, half: int):
                 new = np.ones(len(least), bool)
                 new[1:] = (least[1:] != least[:-1]) | (at[1:] != at[:-1]) | ~inside[:-1]
                 new &= inside
-                ids = ids.to_numpy(zero_copy_only=False)
+                ids = ids.to_numpy(zero_copy_only=False)[at[new]]
+                rows, spread, first, alone = _settled(ids, least[new])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at[new]]), pa.array(least[new].view(np.int64))], ["doc", "part"]
+                    [pa.array(ids[rows]), pa.array(least[new][rows].view(np.int64)), spread, pa.array(~first | ~alone)],
+                    ["doc", "part", "spread", "shared"],
                 )
 
     return run
@@ -134,20 +140,41 @@ def _extended(window: int, half: int):
                 least = _chosen(words, window, half)
                 at = text_no[: len(least)]
                 keep = (at == text_no[window - 1 :]) & _among(least, known)
-                ids = ids.to_numpy(zero_copy_only=False)
+                ids = ids.to_numpy(zero_copy_only=False)[at[keep]]
                 runs, checks = (window_hashes(words, window, base)[keep] for base in WORD_BASES)
+                rows, spread, first, _ = _settled(ids, runs)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[at[keep]]),
-                        pa.array(runs.view(np.int64)),
-                        pa.array((checks >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                        pa.array(ids[rows]),
+                        pa.array(runs[rows].view(np.int64)),
+                        pa.array((checks[rows] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                        spread,
+                        pa.array(~first),
                     ],
-                    ["doc", "run", "check"],
+                    ["doc", "run", "check", "spread", "shared"],
                 )
 
     return run
 
 
+def _settled(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Compares documents that are read together.
+
+    Returns the rows to pass on, each pair of document and hash once; a number
+    that is 0 for the smallest document of each hash and spreads the others
+    over tasks; which rows are that first document's; and whether the document
+    is the only one here with its hash.
+    """
+    order = np.lexsort((ids, hashes))
+    new_hash, new_pair = np.ones(len(order), bool), np.ones(len(order), bool)
+    new_hash[1:] = hashes[order][1:] != hashes[order][:-1]
+    new_pair[1:] = new_hash[1:] | (ids[order][1:] != ids[order][:-1])
+    rows, first = order[new_pair], new_hash[new_pair]
+    alone = np.append(first[1:], True)
+    spread = np.where(first, 0, 1 + ids[rows] % (1 << 30)).astype(np.int32)
+    return rows, pa.array(spread), first, alone
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which values are in the sorted array ``known``."""
     if not len(known):
