@@ -84,7 +84,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     ]
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        prints.repartition(tasks, "fingerprint")  # few bytes now, 65 times as many rows next
+        prints.repartition(tasks)  # few bytes now, 65 times as many rows next
         .select("fingerprint", F.explode(F.array(*variants)).alias("entry"))
         .groupBy("entry")
         .agg(F.collect_set("fingerprint").alias("members"))
