@@ -4,23 +4,26 @@
   entries through shared character trigrams (an equi-join on the trigram),
   scoring candidates by trigram Jaccard similarity.
 * Near-duplicate listings use MinHash signatures (computed per product as
-  column expressions) and LSH bands: products sharing a band bucket are
-  linked to the bucket's smallest key (star edges, never all pairs), linked
-  products are grouped by connected components, and each member is kept
-  when its signature agrees closely with its group's first key.
+  column expressions) and LSH bands. Within the bucket of a band, listings are
+  compared with a few of its members at a time until all that may be alike
+  have met; only pairs whose whole signatures agree closely become links, and
+  linked products are grouped by connected components.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedcat.functions.unicode import loose_key
 from feedcat.functions.vocabulary import COLOR, TRANSMISSION, vocabulary_map
-from feedcat.operators.graph import connected_components, star_edges
+from feedcat.operators.graph import connected_components
 from feedcat.operators.joins import small_side
 from feedcat.plans import catalogue as stage_queries
 from feedcat.plans import stages
+from feedcat.session import materialise
 from feedcat.sources import tables
 from feedcat.spec import FeedSpec
 
@@ -131,42 +134,90 @@ def near_duplicate_listings(
     """Groups of product keys whose descriptions and feature lists nearly agree.
 
     Columns: id, group_id (the group's smallest key), group_size,
-    similarity (estimated Jaccard similarity to the group's first key).
-    Only groups of at least two keys are returned.
+    similarity (estimated Jaccard similarity to the closest listing that it
+    was linked with). Only groups of at least two keys are returned.
     """
     listings = stages.preprocess(tables.feed_lines(spark, folder), LISTING_SPEC)
     return near_duplicates(listings, bands, rows, min_similarity)
 
 
+# Members of a bucket that all others are compared with at a time.
+HUBS = 16
+
+
 def near_duplicates(listings: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
     """Near-duplicate groups of listings with ``id``, ``type_name_full``,
     ``Properties`` and ``SellerNotes`` columns (see
-    :func:`near_duplicate_listings`)."""
+    :func:`near_duplicate_listings`).
+
+    Two signatures that agree in ``min_similarity`` of their hashes are always
+    found if they differ in fewer hashes than there are bands, as with the
+    defaults. Listings with equal signatures are compared once.
+    """
     products = listings.filter(F.col("id").isNotNull())
-    signed = minhash_signatures(products, listing_tokens(products), bands * rows)
-    buckets = signed.select(
-        "id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.concat_ws(":", b.cast("string"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).cast("string")),
-            )
-        ).alias("bucket"),
-    )
-    groups = connected_components(star_edges(buckets, "bucket", "id"))
-    first = signed.select(F.col("id").alias("node"), F.col("sig").alias("_first_sig"))
-    members = groups.join(signed.withColumnRenamed("id", "node"), "node").join(
-        first.withColumnRenamed("node", "component"), "component"
+    signed = materialise(minhash_signatures(products, listing_tokens(products), bands * rows), "signatures")
+    texts = signed.groupBy("sig").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    band = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows))
     )
-    agree = F.aggregate(
-        F.zip_with("sig", "_first_sig", lambda a, b: (a == b).cast("int")), F.lit(0), lambda acc, x: acc + x
+    members = texts.select("node", "sig", F.explode(band).alias("bucket"))
+    links = materialise(similar_in_buckets(members, bands * rows, min_similarity), "similar-listings")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "similarity")
+    closest = ends.groupBy("node").agg(F.max("similarity").alias("similarity"))
+    grouped = (
+        texts.join(connected_components(links), "node", "left")
+        .join(closest, "node", "left")
+        .withColumn("group_id", F.coalesce("component", "node"))
+        .withColumn("similarity", F.when(F.col("copies") > 1, F.lit(1.0)).otherwise(F.col("similarity")))
     )
-    scored = members.withColumn("similarity", agree / F.lit(bands * rows)).filter(F.col("similarity") >= min_similarity)
-    sizes = scored.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size")).where("group_size > 1")
     return (
-        scored.join(sizes, "component")
-        .filter(F.col("group_size") >= 2)
-        .select(
-            F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size", F.col("similarity").cast("double")
-        )
+        signed.join(grouped.select("sig", "group_id", "similarity"), "sig")
+        .join(sizes, "group_id")
+        .select("id", "group_id", "group_size", "similarity")
     )
+
+
+def similar_in_buckets(members: DataFrame, hashes: int, min_similarity: float) -> DataFrame:
+    """``src, dst, similarity``: links that join all members of a bucket whose
+    signatures agree, directly or through others.
+
+    ``members`` has ``bucket, node, sig``. In each round the smallest ``HUBS``
+    nodes of a bucket meet all its members and leave it. A bucket is settled
+    when its first node is linked with all that stay.
+    """
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
+    waiting = materialise(members.join(crowded, "bucket"), "bucket-members")
+    found = []
+    while not waiting.isEmpty():
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        first = waiting.withColumn("_place", place).where(F.col("_place") <= HUBS)
+        hubs = first.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "sig"))).alias("hubs"))
+        scored = F.transform(
+            "hubs", lambda hub: F.struct(hub["node"].alias("dst"), _agreement(F.col("sig"), hub["sig"], hashes).alias("similarity"))
+        )
+        met = materialise(
+            waiting.join(hubs, "bucket").select(
+                "bucket",
+                "node",
+                "sig",
+                (F.col("node") > F.element_at("hubs", -1)["node"]).alias("stays"),
+                F.filter(scored, lambda s: (s["similarity"] >= min_similarity) & (s["dst"] < F.col("node"))).alias("near"),
+                F.element_at("hubs", 1)["node"].alias("first"),
+            ),
+            "compared-listings",
+        )
+        found.append(met.select(F.col("node").alias("src"), F.inline("near")))
+        apart = F.col("stays") & ~F.exists("near", lambda s: s["dst"] == F.col("first"))
+        unsettled = met.groupBy("bucket").agg(F.max(apart).alias("_apart"), F.count_if("stays").alias("_n"))
+        unsettled = unsettled.where("_apart and _n > 1").select("bucket")
+        waiting = materialise(met.where("stays").select("bucket", "node", "sig").join(unsettled, "bucket"), "bucket-members")
+    if not found:
+        return members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(1.0).alias("similarity")).limit(0)
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _agreement(a: Column, b: Column, hashes: int) -> Column:
+    """The share of hashes in which two signatures agree."""
+    same = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    return F.aggregate(same, F.lit(0), lambda total, x: total + x) / F.lit(hashes)

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from feedcat.operators.graph import connected_components
 from feedcat.plans import learning, matching
 
 
@@ -80,6 +81,33 @@ def test_near_duplicates_against_all_pairs(spark):
                 assert _jaccard(sets[x], sets[y]) >= 0.5
 
 
+def test_a_looser_listing_hides_no_near_copies(spark):
+    # Made-up listings: 40 near-identical pairs, each with a looser listing under a smaller key.
+    rng = random.Random(7)
+    rows = []
+    for i in range(40):
+        words = [f"w{i}-{k}" for k in range(60)]
+        loose = words[:40] + [f"other{i}-{k}" for k in range(20)]
+        for key, text in (("a", loose), ("b", words), ("c", [*words[1:], "changed"])):
+            rows.append((f"{key}{i:02d}", " ".join(rng.sample(text, len(text))), None, None))
+    df = spark.createDataFrame(rows, "id string, type_name_full string, Properties string, SellerNotes string")
+    groups = {r.id: r.group_id for r in matching.near_duplicates(df).collect()}
+    signatures = matching.minhash_signatures(df, matching.listing_tokens(df), 32)
+    sig = {r.id: r.sig for r in signatures.collect()}
+    close = [i for i in range(40) if sum(x == y for x, y in zip(sig[f"b{i:02d}"], sig[f"c{i:02d}"])) >= 26]
+    assert len(close) >= 35
+    assert all(groups[f"b{i:02d}"] == groups[f"c{i:02d}"] for i in close)
+
+
+def test_crowded_buckets_lose_no_links(spark):
+    # Made-up signatures: one bucket of 60 members in six groups that are alike only among themselves.
+    rows = [("x", f"n{i:02d}", [i % 6] * 9 + [i]) for i in range(60)]
+    members = spark.createDataFrame(rows, "bucket string, node string, sig array<long>")
+    links = matching.similar_in_buckets(members, 10, 0.8)
+    parts = {r.node: r.component for r in connected_components(links).collect()}
+    assert parts == {f"n{i:02d}": f"n{i % 6:02d}" for i in range(60)}
+
+
 def test_vocabulary_suggestions(spark, small_folder):
     out = {(r.vocabulary, r.source_text): r for r in matching.suggest_vocabulary_entries(spark, small_folder).collect()}
     assert out[("transmission", "automat")].suggested_target == "automatic"
