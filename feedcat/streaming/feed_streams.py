@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from feedcat.operators.merge import latest_per_key, reject_null_keys, upsert_products
 from feedcat.operators.sequence import prior_max
 from feedcat.plans import stages
-from feedcat.sources.feed import parsed_feed, quarantined_lines
+from feedcat.sources.feed import malformed_lines, parse_json_lines, valid_lines
 from feedcat.sources.tables import table_path
 from feedcat.spec import CAR_FEED, CATALOGUE_NAMES, FeedSpec
 
@@ -91,12 +91,12 @@ def parse_json_deliveries(raw: DataFrame, parsed_path: str, quarantine_path: str
     keep = ["delivery_id", "line_no"]
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        parsed = parse_json_lines(df).persist()
         try:
-            parsed_feed(df, keep).write.mode("overwrite").parquet(f"{parsed_path}/batch={batch_id}")
-            quarantined_lines(df, keep).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            valid_lines(parsed, keep).write.mode("overwrite").parquet(f"{parsed_path}/batch={batch_id}")
+            malformed_lines(parsed, keep).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         finally:
-            df.unpersist()
+            parsed.unpersist()
 
     query = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_caught_up(query)
@@ -184,75 +184,76 @@ def catalogue_with_updates(spark: SparkSession, catalogue: DataFrame, changes_pa
 # --- event-time counts with late lines ----------------------------------------------
 
 LATE_SCHEMA = "seq bigint, delivery_id bigint, exported_at timestamp, behind_seconds bigint"
-COUNTED_SCHEMA = "seq bigint, window_start timestamp"
-PROGRESS_SCHEMA = "newest_exported_at timestamp"
+HOURS_SCHEMA = "window_start timestamp, lines bigint"
 
 
 def count_lines_per_hour(lines: DataFrame, root: str, checkpoint: str, lateness: dt.timedelta = LATENESS) -> None:
-    """Sorts arriving lines into counted and late ones, batch by batch.
-
-    Lines arrive in ascending ``seq``. A line is late when its export time is
-    more than ``lateness`` before the newest export time among lines with a
-    smaller ``seq``: the newest time of earlier batches (kept in a one-row
-    progress table per batch) or of earlier lines of the same batch (a
-    distributed running maximum). Counted lines keep their hour window; late
-    lines go to their own table with how far behind they were.
+    """Counts arriving lines per event-time hour and writes each hour once.
+
+    Lines arrive in ascending ``seq``; repeats of a ``seq`` are dropped by
+    keyed state. A line is late when its export time is more than ``lateness``
+    before the newest export time among lines with a smaller ``seq``: that of
+    earlier batches or of earlier lines of its batch (a distributed running
+    maximum).
+
+    Under ``root``, every batch writes its part of four tables: ``late`` lines
+    with how far behind they were; ``hours``, the final counts of hours that no
+    further line can join; ``open``, the counts so far of all other hours; and
+    ``progress``, the newest export time in microseconds. A batch reads only the last two, and
+    only those of the batch before it.
     """
     spark = lines.sparkSession
     lag_us = int(lateness / dt.timedelta(microseconds=1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        progress = read_batches(spark, f"{root}/progress", PROGRESS_SCHEMA).filter(F.col("batch") < batch_id)
-        seen = (
-            read_batches(spark, f"{root}/counted", COUNTED_SCHEMA)
-            .filter(F.col("batch") < batch_id)
-            .select("seq")
-            .unionByName(read_batches(spark, f"{root}/late", LATE_SCHEMA).filter(F.col("batch") < batch_id).select("seq"))
-        )
-        newest_before = progress.select(F.max("newest_exported_at")).scalar()
-        fresh = (
-            batch.groupBy("seq")
-            .agg(F.any_value("delivery_id").alias("delivery_id"), F.any_value("exported_at").alias("exported_at"))
-            .join(seen, "seq", "left_anti")
-        )
-        fresh = fresh.persist()
+        newest_before, counts = None, None
+        if batch_id:
+            newest_before = spark.read.parquet(f"{root}/progress/batch={batch_id - 1}").first()["newest_us"]
+            counts = spark.read.schema(HOURS_SCHEMA).parquet(f"{root}/open/batch={batch_id - 1}")
+        fresh = batch.select("seq", "delivery_id", "exported_at").persist()
         try:
-            ahead = prior_max(fresh, ["seq"], "exported_at", "_ahead").withColumn(
-                "_ahead", F.greatest(F.col("_ahead"), newest_before)
-            )
-            behind = F.unix_micros("_ahead") - F.unix_micros("exported_at")
-            is_late = F.coalesce(behind > F.lit(lag_us), F.lit(False))
-            marked = ahead.withColumn("_late", is_late).persist()
-            marked.filter(~F.col("_late")).select(
-                "seq", F.window("exported_at", "1 hour").start.alias("window_start")
-            ).write.mode("overwrite").parquet(f"{root}/counted/batch={batch_id}")
-            marked.filter(F.col("_late")).select(
-                "seq", "delivery_id", "exported_at", F.floor(behind / 1_000_000).cast("bigint").alias("behind_seconds")
+            ahead = F.greatest(F.unix_micros("_ahead"), F.lit(newest_before).cast("long"))
+            behind = ahead - F.unix_micros("exported_at")
+            marked = prior_max(fresh, ["seq"], "exported_at", "_ahead").withColumn("_behind", behind).persist()
+            is_late = F.coalesce(F.col("_behind") > lag_us, F.lit(False))
+            marked.filter(is_late).select(
+                "seq", "delivery_id", "exported_at", F.floor(F.col("_behind") / 1_000_000).cast("bigint").alias("behind_seconds")
             ).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-            newest = fresh.select(F.greatest(F.max("exported_at"), newest_before).alias("newest_exported_at"))
-            newest.write.mode("overwrite").parquet(f"{root}/progress/batch={batch_id}")
+            newest = fresh.select(F.greatest(F.unix_micros(F.max("exported_at")), F.lit(newest_before).cast("long"))).first()[0]
+            added = marked.filter(~is_late).select(
+                F.window("exported_at", "1 hour").start.alias("window_start"), F.lit(1).cast("bigint").alias("lines")
+            )
+            both = added if counts is None else added.unionByName(counts)
+            hours = both.groupBy("window_start").agg(F.sum("lines").alias("lines"))
+            end = F.unix_micros("window_start") + F.lit(3_600_000_000 + lag_us)
+            closed = F.coalesce(end <= F.lit(newest).cast("long"), F.lit(False))
+            hours.filter(closed).write.mode("overwrite").parquet(f"{root}/hours/batch={batch_id}")
+            hours.filter(~closed).write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
+            latest = spark.range(1).select(F.lit(newest).cast("long").alias("newest_us"))
+            latest.write.mode("overwrite").parquet(f"{root}/progress/batch={batch_id}")
             marked.unpersist()
         finally:
             fresh.unpersist()
 
-    query = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = (
+        lines.dropDuplicates(["seq"])
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     run_until_caught_up(query)
 
 
 def hourly_counts(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
-    """Counted lines per event-time hour.
-
-    With ``closed_only`` only hours whose lateness allowance has passed (the
-    newest export time is more than the allowance past the hour's end) are
-    reported; after all input has arrived every hour is final.
-    """
-    counted = read_batches(spark, f"{root}/counted", COUNTED_SCHEMA)
-    counts = counted.groupBy("window_start").agg(F.count_distinct("seq").alias("lines"))
+    """Counted lines per event-time hour: the hours written as final and,
+    unless ``closed_only``, those still open after the last batch."""
+    closed = read_batches(spark, f"{root}/hours", HOURS_SCHEMA).drop("batch")
     if closed_only:
-        newest = read_batches(spark, f"{root}/progress", PROGRESS_SCHEMA).select(F.max("newest_exported_at")).scalar()
-        window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr("INTERVAL 6 HOURS")
-        counts = counts.filter(window_end < newest)
-    return counts
+        return closed
+    newest = read_batches(spark, f"{root}/progress", "newest_us bigint").agg(F.max("batch")).first()[0]
+    still_open = read_batches(spark, f"{root}/open", HOURS_SCHEMA).where(F.col("batch") == newest).drop("batch")
+    return closed.unionByName(still_open)
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:

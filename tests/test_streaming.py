@@ -94,13 +94,18 @@ def test_hourly_counts_and_late_lines_over_several_batches(spark):
     small_folder = scale_folder("sf0.1")
     feed = tables.feed_lines(spark, small_folder)
     base = tempfile.mkdtemp(prefix="feedcat-hourly-")
-    _arrive(_split_into_files(feed, base, "feed_lines", 3, F.col("seq")))
-    stream = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").option(
-        "maxFilesPerTrigger", 1
-    ).parquet(os.path.join(base, "in"))
+    paths = _split_into_files(feed, base, "feed_lines", 3, F.col("seq"))
     root = os.path.join(base, "out")
-    fs.count_lines_per_hour(stream, root, os.path.join(base, "ck"))
+    for arriving in (paths[:2], paths[2:]):  # stopped after two files, then resumed
+        _arrive(arriving)
+        stream = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1
+        ).parquet(os.path.join(base, "in"))
+        fs.count_lines_per_hour(stream, root, os.path.join(base, "ck"))
     con = duck(small_folder)
+    closed = fs.hourly_counts(spark, root, closed_only=True)
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    assert not spark_rows(closed) - spark_rows(fs.hourly_counts(spark, root))
     assert fs.late_lines(spark, root).count() > 0
     assert spark_rows(fs.hourly_counts(spark, root)) == sql_rows(con, jobs.STREAM_HOURLY_LINE_COUNTS_SQL)
     assert spark_rows(fs.late_lines(spark, root)) == sql_rows(con, jobs.STREAM_LATE_LINES_SQL)
