@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedcat.operators import merge, versions
 from feedcat.operators.sequence import keyed_neighbours
 from feedcat.plans import catalogue as stage_queries
-from feedcat.session import scratch_path
+from feedcat.session import materialise, scratch_path
 from feedcat.sources import tables
 from feedcat.sources.csv import read_csv, write_csv
 from feedcat.spec import CATALOGUE_COLUMNS, CATALOGUE_NAMES, KEYED_CATALOGUE_SCHEMA
@@ -194,7 +194,8 @@ def merge_feed_into_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 5: upsert the feed's catalogue rows into the catalogue as a new version."""
     root = scratch_path(spark, "catalogue-versions")
     versions.adopt_version(spark, root, tables.table_path(folder, "catalogue"))
-    merged = merge.upsert_products(tables.catalogue(spark, folder).select(*KEYED_COLUMNS), feed_incoming(spark, folder))
+    incoming = materialise(feed_incoming(spark, folder), "incoming-products")  # read twice by the upsert
+    merged = merge.upsert_products(tables.catalogue(spark, folder).select(*KEYED_COLUMNS), incoming)
     versions.write_version(merged, root)
     return versions.read_version(spark, root)
 
