@@ -141,8 +141,8 @@ def near_duplicate_listings(
     return near_duplicates(listings, bands, rows, min_similarity)
 
 
-# Members of a bucket that all others are compared with at a time.
-HUBS = 16
+# Members of a bucket that all others are compared with at a time: in the first round, and at most.
+HUBS, MOST_HUBS = 16, 512
 
 
 def near_duplicates(listings: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
@@ -182,16 +182,17 @@ def similar_in_buckets(members: DataFrame, hashes: int, min_similarity: float) -
     """``src, dst, similarity``: links that join all members of a bucket whose
     signatures agree, directly or through others.
 
-    ``members`` has ``bucket, node, sig``. In each round the smallest ``HUBS``
-    nodes of a bucket meet all its members and leave it. A bucket is settled
-    when its first node is linked with all that stay.
+    ``members`` has ``bucket, node, sig``. In each round the smallest
+    nodes of a bucket meet all its members and leave it: ``HUBS`` at first,
+    then twice as many each time, up to ``MOST_HUBS``. A bucket is settled when
+    its first node is linked with all that stay.
     """
     crowded = members.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
     waiting = materialise(members.join(crowded, "bucket"), "bucket-members")
-    found = []
+    found, at_once = [], HUBS
     while not waiting.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        first = waiting.withColumn("_place", place).where(F.col("_place") <= HUBS)
+        first = waiting.withColumn("_place", place).where(F.col("_place") <= at_once)
         hubs = first.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "sig"))).alias("hubs"))
         scored = F.transform(
             "hubs", lambda hub: F.struct(hub["node"].alias("dst"), _agreement(F.col("sig"), hub["sig"], hashes).alias("similarity"))
@@ -212,6 +213,7 @@ def similar_in_buckets(members: DataFrame, hashes: int, min_similarity: float) -
         unsettled = met.groupBy("bucket").agg(F.max(apart).alias("_apart"), F.count_if("stays").alias("_n"))
         unsettled = unsettled.where("_apart and _n > 1").select("bucket")
         waiting = materialise(met.where("stays").select("bucket", "node", "sig").join(unsettled, "bucket"), "bucket-members")
+        at_once = min(2 * at_once, MOST_HUBS)
     if not found:
         return members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(1.0).alias("similarity")).limit(0)
     return reduce(DataFrame.unionByName, found).distinct()

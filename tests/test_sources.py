@@ -2,8 +2,11 @@
 
 import tempfile
 
+from feedcat.plans import deliveries
+from feedcat.sources import tables
 from feedcat.sources.csv import read_csv, write_csv
 from feedcat.sources.feed import parsed_feed, quarantined_lines
+from tests.helpers import spark_rows
 
 
 def test_json_lines_parse_strictly(spark):
@@ -51,3 +54,11 @@ def test_any_json_line_leaves_the_rest_of_a_delivery_loadable(spark):
     rows = {r.line_no: r for r in parsed_feed(df, ["line_no"]).collect()}
     assert rows[1].make_text == "a\ufffdb"
     assert 0 not in rows and {r.line_no for r in quarantined_lines(df, ["line_no"]).collect()} | set(rows) == {0, 1, 2}
+
+
+def test_both_channels_keep_malformed_lines(spark, small_folder, tmp_path):
+    malformed = str(tmp_path / "malformed")
+    deliveries.catalogue_from_both_channels(spark, small_folder, malformed)
+    want = quarantined_lines(tables.feed_json(spark, small_folder), ["delivery_id", "line_no"])
+    assert want.count() > 0
+    assert spark_rows(spark.read.parquet(malformed)) == spark_rows(want)
