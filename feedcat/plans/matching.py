@@ -142,7 +142,7 @@ def near_duplicate_listings(
 
 
 # Members of a bucket that all others are compared with at a time: in the first round, and at most.
-HUBS, MOST_HUBS = 16, 512
+HUBS, MOST_HUBS = 16, 16
 
 
 def near_duplicates(listings: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
