@@ -21,35 +21,47 @@ from feedcat.sources.tables import read_table
 
 # Texts further than this from every known language are not prose in any of them.
 MAX_LANGUAGE_DISTANCE = 0.97
+# Stands for a missing document id: larger than any other.
+NO_ID = (1 << 63) - 1
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes documents in none of the languages that the labels name."""
+    """Removes documents in none of the languages that the labels name; null
+    texts and texts without a letter are in none."""
     found = language(F.col("text"), fit_languages(docs), MAX_LANGUAGE_DISTANCE)
     return docs.where(found["lang"] != UNKNOWN)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes lines that ten or more documents share from all of them."""
+    """Removes lines that ten or more documents share from all of them. Every
+    document stays, an emptied one with an empty text; null texts become empty."""
     cleaned = drop_common_lines(docs, min_documents=10)
     doc = F.col("doc").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
     return cleaned.select(doc.alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate group.
+
+    Missing ids count as the largest. Rows that share an id are documents of
+    their own if their texts differ; a row repeated with its text stays once.
+    """
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    stay = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
+    return keyed.join(stay, "key", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that sources reach their weights, in
-    the order of training."""
+    the order of training. Documents without a source form one."""
     return mixed_documents(docs, cyclic_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents' tokens into sequences of 2048."""
+    """Packs the documents' tokens into sequences of 2048. A null or empty text
+    has only its end mark."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
