@@ -1,8 +1,8 @@
 """Drops lines that many documents share, such as menus and legal notes.
 
 Documents are taken in batches. Each batch's line hashes become a sorted run of
-``(line, documents)``; before that, lines already known to be common are taken
-out by an anti-join, since they need no more counting. When a level holds
+``(line, documents)``; lines already known to be common are taken out by an
+anti-join, since they need no more merging. When a level holds
 ``RUNS_PER_LEVEL`` runs, they are merged into one run of the next level, and
 lines that have reached the limit move to the common ones. The runs are tables
 in the shared checkpoint folder, so later batches can be added at the cost of
@@ -38,9 +38,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Takes a batch with a row (``line``) for each line of each document."""
+        counts = lines.groupBy("line").agg(F.count("*").alias("documents"))  # before the join, so no line is hot there
         if self.settled:
-            lines = lines.join(self.common(), "line", "left_anti")
-        self._keep(lines.groupBy("line").agg(F.count("*").alias("documents")), 0)
+            counts = counts.join(self.common(), "line", "left_anti")
+        self._keep(counts, 0)
         level = 0
         while len(self.levels[level]) >= RUNS_PER_LEVEL:
             runs, self.levels[level] = self.levels[level], []
