@@ -3,11 +3,11 @@
 * Vocabulary suggestions match each untranslated label to vocabulary
   entries through shared character trigrams (an equi-join on the trigram),
   scoring candidates by trigram Jaccard similarity.
-* Near-duplicate listings use MinHash signatures (computed per product as
-  column expressions) and LSH bands. Within the bucket of a band, listings are
-  compared with a few of its members at a time until all that may be alike
-  have met; only pairs whose whole signatures agree closely become links, and
-  linked products are grouped by connected components.
+* Near-duplicate listings use MinHash signatures (computed per listing as
+  column expressions) and LSH bands to find candidates. Within the bucket of a
+  band, listings are compared with a few of its members at a time until all
+  that may be alike have met; the Jaccard similarity of the two token sets
+  decides each link, and linked products are grouped by connected components.
 """
 
 from __future__ import annotations
@@ -129,13 +129,13 @@ def minhash_signatures(listings: DataFrame, tokens: Column, hashes: int, key: st
 
 
 def near_duplicate_listings(
-    spark: SparkSession, folder: str, bands: int = 8, rows: int = 4, min_similarity: float = 0.8
+    spark: SparkSession, folder: str, bands: int = 20, rows: int = 4, min_similarity: float = 0.8
 ) -> DataFrame:
     """Groups of product keys whose descriptions and feature lists nearly agree.
 
     Columns: id, group_id (the group's smallest key), group_size,
-    similarity (estimated Jaccard similarity to the closest listing that it
-    was linked with). Only groups of at least two keys are returned.
+    similarity (Jaccard similarity of the token sets to the closest listing
+    that it was linked with). Only groups of at least two keys are returned.
     """
     listings = stages.preprocess(tables.feed_lines(spark, folder), LISTING_SPEC)
     return near_duplicates(listings, bands, rows, min_similarity)
@@ -145,23 +145,30 @@ def near_duplicate_listings(
 HUBS, MOST_HUBS = 16, 512
 
 
-def near_duplicates(listings: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
+def near_duplicates(listings: DataFrame, bands: int = 20, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
     """Near-duplicate groups of listings with ``id``, ``type_name_full``,
     ``Properties`` and ``SellerNotes`` columns (see
     :func:`near_duplicate_listings`).
 
-    Two signatures that agree in ``min_similarity`` of their hashes are always
-    found if they differ in fewer hashes than there are bands, as with the
-    defaults. Listings with equal signatures are compared once.
+    Listings are linked if the Jaccard similarity s of their token sets is at
+    least ``min_similarity``. They meet if they share a band, which a pair
+    misses with a probability of ``(1 - s**rows) ** bands``: with the defaults
+    0.00003 at 0.8, and less above. Listings with equal token sets are
+    compared once.
     """
     products = listings.filter(F.col("id").isNotNull())
-    signed = materialise(minhash_signatures(products, listing_tokens(products), bands * rows), "signatures")
-    texts = signed.groupBy("sig").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    tokens = F.array_sort(F.array_distinct(F.flatten(F.collect_list(listing_tokens(products)))))
+    described = materialise(products.groupBy("id").agg(tokens.alias("tokens")).where("size(tokens) > 0"), "token-sets")
+    texts = described.groupBy("tokens").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    texts = materialise(texts, "distinct-listings")
     band = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows))
     )
-    members = texts.select("node", "sig", F.explode(band).alias("bucket"))
-    links = materialise(similar_in_buckets(members, bands * rows, min_similarity), "similar-listings")
+    signed = minhash_signatures(texts, F.col("tokens"), bands * rows, key="node")
+    buckets = materialise(signed.select("node", F.explode(band).alias("bucket")), "buckets")
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
+    members = buckets.join(crowded, "bucket").join(texts.select("node", "tokens"), "node")
+    links = materialise(similar_in_buckets(members, min_similarity), "similar-listings")
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "similarity")
     closest = ends.groupBy("node").agg(F.max("similarity").alias("similarity"))
     grouped = (
@@ -172,38 +179,40 @@ def near_duplicates(listings: DataFrame, bands: int = 8, rows: int = 4, min_simi
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size")).where("group_size > 1")
     return (
-        signed.join(grouped.select("sig", "group_id", "similarity"), "sig")
+        described.join(grouped.select("tokens", "group_id", "similarity"), "tokens")
         .join(sizes, "group_id")
         .select("id", "group_id", "group_size", "similarity")
     )
 
 
-def similar_in_buckets(members: DataFrame, hashes: int, min_similarity: float) -> DataFrame:
+def similar_in_buckets(members: DataFrame, min_similarity: float) -> DataFrame:
     """``src, dst, similarity``: links that join all members of a bucket whose
-    signatures agree, directly or through others.
+    token sets are alike, directly or through others.
 
-    ``members`` has ``bucket, node, sig``. In each round the smallest
+    ``members`` has ``bucket, node, tokens``. In each round the smallest
     nodes of a bucket meet all its members and leave it: ``HUBS`` at first,
     then twice as many each time, up to ``MOST_HUBS``. A bucket is settled when
     its first node is linked with all that stay.
     """
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
-    waiting = materialise(members.join(crowded, "bucket"), "bucket-members")
+    waiting = materialise(members.select("bucket", "node", "tokens"), "bucket-members")
     found, at_once = [], HUBS
     while not waiting.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
         first = waiting.withColumn("_place", place).where(F.col("_place") <= at_once)
-        hubs = first.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "sig"))).alias("hubs"))
+        hubs = first.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "tokens"))).alias("hubs"))
         scored = F.transform(
-            "hubs", lambda hub: F.struct(hub["node"].alias("dst"), _agreement(F.col("sig"), hub["sig"], hashes).alias("similarity"))
+            F.filter("hubs", lambda hub: hub["node"] < F.col("node")),
+            lambda hub: F.struct(
+                hub["node"].alias("dst"), _similarity(F.col("tokens"), hub["tokens"], min_similarity).alias("similarity")
+            ),
         )
         met = materialise(
             waiting.join(hubs, "bucket").select(
                 "bucket",
                 "node",
-                "sig",
+                "tokens",
                 (F.col("node") > F.element_at("hubs", -1)["node"]).alias("stays"),
-                F.filter(scored, lambda s: (s["similarity"] >= min_similarity) & (s["dst"] < F.col("node"))).alias("near"),
+                F.filter(scored, lambda s: s["similarity"] >= min_similarity).alias("near"),
                 F.element_at("hubs", 1)["node"].alias("first"),
             ),
             "compared-listings",
@@ -212,14 +221,15 @@ def similar_in_buckets(members: DataFrame, hashes: int, min_similarity: float) -
         apart = F.col("stays") & ~F.exists("near", lambda s: s["dst"] == F.col("first"))
         unsettled = met.groupBy("bucket").agg(F.max(apart).alias("_apart"), F.count_if("stays").alias("_n"))
         unsettled = unsettled.where("_apart and _n > 1").select("bucket")
-        waiting = materialise(met.where("stays").select("bucket", "node", "sig").join(unsettled, "bucket"), "bucket-members")
+        waiting = materialise(met.where("stays").select("bucket", "node", "tokens").join(unsettled, "bucket"), "bucket-members")
         at_once = min(2 * at_once, MOST_HUBS)
     if not found:
         return members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(1.0).alias("similarity")).limit(0)
     return reduce(DataFrame.unionByName, found).distinct()
 
 
-def _agreement(a: Column, b: Column, hashes: int) -> Column:
-    """The share of hashes in which two signatures agree."""
-    same = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda total, x: total + x) / F.lit(hashes)
+def _similarity(a: Column, b: Column, least: float) -> Column:
+    """Jaccard similarity of two sets; null if their sizes alone keep it below ``least``."""
+    shared = F.size(F.array_intersect(a, b))
+    alike = F.least(F.size(a), F.size(b)) / F.greatest(F.size(a), F.size(b)) >= least
+    return F.when(alike, shared / (F.size(a) + F.size(b) - shared))

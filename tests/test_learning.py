@@ -92,18 +92,30 @@ def test_a_looser_listing_hides_no_near_copies(spark):
             rows.append((f"{key}{i:02d}", " ".join(rng.sample(text, len(text))), None, None))
     df = spark.createDataFrame(rows, "id string, type_name_full string, Properties string, SellerNotes string")
     groups = {r.id: r.group_id for r in matching.near_duplicates(df).collect()}
-    signatures = matching.minhash_signatures(df, matching.listing_tokens(df), 32)
-    sig = {r.id: r.sig for r in signatures.collect()}
-    close = [i for i in range(40) if sum(x == y for x, y in zip(sig[f"b{i:02d}"], sig[f"c{i:02d}"])) >= 26]
-    assert len(close) >= 35
-    assert all(groups[f"b{i:02d}"] == groups[f"c{i:02d}"] for i in close)
+    assert all(groups[f"b{i:02d}"] == groups[f"c{i:02d}"] for i in range(40))
+
+
+def test_links_follow_the_exact_similarity(spark):
+    # Made-up listings: pairs that share all but a few of their 40 words, on both sides of the threshold.
+    rows, want = [], {}
+    for i in range(200):
+        changed = 1 + i % 6  # similarities from 0.95 to 0.74
+        words = [f"w{i}-{k}" for k in range(40)]
+        other = words[changed:] + [f"other{i}-{k}" for k in range(changed)]
+        rows += [(f"a{i:03d}", " ".join(words), None, None), (f"b{i:03d}", " ".join(other), None, None)]
+        similarity = _jaccard(set(words), set(other))
+        if similarity >= 0.8:
+            want |= {f"{key}{i:03d}": (f"a{i:03d}", 2, round(similarity, 9)) for key in "ab"}
+    df = spark.createDataFrame(rows, "id string, type_name_full string, Properties string, SellerNotes string")
+    found = matching.near_duplicates(df).collect()
+    assert {r.id: (r.group_id, r.group_size, round(r.similarity, 9)) for r in found} == want
 
 
 def test_crowded_buckets_lose_no_links(spark):
-    # Made-up signatures: one bucket of 60 members in six groups that are alike only among themselves.
-    rows = [("x", f"n{i:02d}", [i % 6] * 9 + [i]) for i in range(60)]
-    members = spark.createDataFrame(rows, "bucket string, node string, sig array<long>")
-    links = matching.similar_in_buckets(members, 10, 0.8)
+    # Made-up token sets: one bucket of 60 members in six groups that are alike only among themselves.
+    rows = [("x", f"n{i:02d}", [f"{i % 6}-{k}" for k in range(9)] + [f"own{i}"]) for i in range(60)]
+    members = spark.createDataFrame(rows, "bucket string, node string, tokens array<string>")
+    links = matching.similar_in_buckets(members, 0.8)
     parts = {r.node: r.component for r in connected_components(links).collect()}
     assert parts == {f"n{i:02d}": f"n{i % 6:02d}" for i in range(60)}
 
