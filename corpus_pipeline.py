@@ -60,9 +60,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents' tokens into sequences of 2048. A null or empty text
-    has only its end mark."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Packs the documents' tokens into sequences of 2048, token ids included. A
+    null or empty text has only its end mark."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [

@@ -4,7 +4,9 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
 
@@ -69,6 +71,16 @@ def test_packing_holds_every_document(spark, docs):
     assert starts == Counter(r[0] for r in odd_rows())
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
+def test_packed_sequences_hold_the_texts(spark, docs):
+    pieces = pipeline.pack_sequences(spark, docs.where("doc_id in (0, 1, 53)"), "").collect()
+    library = Tokenizer.from_file(pipeline.tokenizer_file("byte_bpe_50k.json"))
+    for doc_id, text in [r[:2] for r in odd_rows() if r[0] in (0, 1, 53)]:
+        own = sorted((r.start, bytes(r.ids)) for r in pieces if r.doc_id == doc_id)
+        ids = np.frombuffer(b"".join(part for _, part in own), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids + [1]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in pipeline.STAGES if stage is not pipeline.pack_sequences])
 def test_stages_take_an_empty_table(spark, docs, stage):
     nothing = docs.where("doc_id < 0")
