@@ -159,8 +159,8 @@ def _best_of_block(asked, held, k: int) -> list[tuple[np.ndarray, ...]]:
                 # A vector at the threshold angle lies within these bounds; one closer to the query than
                 # that lies between them and the query's own coordinate.
                 low, high = _bounds(q, cosine, slack)
-                at = np.searchsorted(directions[ranked, c], [low, high])
-                near = ranked[at[0] : at[1] + 1]
+                along = directions[ranked, c]
+                near = ranked[np.searchsorted(along, low, "left") : np.searchsorted(along, high, "right")]
         near = near[ids[near] != query_id]
         scores = (verified[near] @ query.astype(exact)).astype(np.int64)
         if len(near) > k:
@@ -174,6 +174,7 @@ def _best_of_block(asked, held, k: int) -> list[tuple[np.ndarray, ...]]:
 def _bounds(q: float, cosine: float, slack: float) -> tuple[float, float]:
     """Range of a unit vector's coordinate if its cosine with the query is at
     least ``cosine``, where the query's own coordinate is ``q``."""
-    low = -1.0 if -q >= cosine else q * cosine - slack
-    high = 1.0 if q >= cosine else q * cosine + slack
+    end = 1 + 1e-9  # a little more, for rounding
+    low = -end if -q >= cosine else q * cosine - slack
+    high = end if q >= cosine else q * cosine + slack
     return low, high

@@ -159,6 +159,17 @@ def test_top_k_prunes_without_loss(monkeypatch):
         assert got.tolist() == scores[:4].tolist()
 
 
+def test_top_k_of_vectors_along_the_axes(spark, monkeypatch):
+    monkeypatch.setattr(top_k_search, "BLOCK_ROWS", 40)  # several blocks
+    vectors = {n: [0] * 3 for n in range(600)}
+    for n, vector in vectors.items():
+        vector[n % 3] = (1000 + n // 6 % 50) * (-1 if n % 7 == 0 else 1)  # with copies
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    queries = [n for n in vectors if n % 20 == 0]
+    found = top_k_search.top_k(df, F.col("vec_id").isin(queries), k=5)
+    assert {tuple(r) for r in found.collect()} == brute_force.top_matches(vectors, queries, 5)
+
+
 def test_whole_numbers(spark):
     rows = [([0.5, -0.0001],), ([float("nan")],), ([float("inf")],), ([None],), (None,), ([1e300],)]
     df = spark.createDataFrame(rows, "v array<double>").select(top_k_search.whole_numbers(F.col("v")).alias("v"))
