@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedcat.llm.exact_dedup import equal_text_groups
 from feedcat.llm.language_id import fit_languages, language
 from feedcat.llm.line_dedup import drop_common_lines
+from feedcat.llm.nearest_neighbours import nearest_neighbours
 from feedcat.llm.packing import pack_documents
 from feedcat.llm.quality import fit_quality, quality_score, text_statistics
 from feedcat.llm.simhash_dedup import near_duplicate_groups
@@ -125,3 +126,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the five nearest neighbours of every fiftieth vector by cosine."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)

@@ -1,20 +1,17 @@
 """Exact search for the vectors with the highest inner products.
 
-Vectors are grouped into buckets of similar length. A query that already has k
-results needs a cosine of at least (its k-th score) / (query length * longest
-length) from a bucket; this local threshold prunes the bucket:
+Vectors are searched in buckets of similar length, longest first. A query that
+already has k results needs a cosine of at least (its k-th score) / (query
+length * longest length) from a bucket. This local threshold prunes the bucket:
 
 * above 1, no vector of the bucket can enter the results, and it is skipped;
 * a low threshold says little about directions, so vectors are pruned by their
   length alone;
-* a high one confines every coordinate of a match, so vectors are pruned by
-  the query's largest coordinate.
+* from ``COORDINATE_COSINE`` on, they are pruned by coordinates: the product over
+  the leading coordinates is computed, and the lengths of the remaining parts
+  bound the rest. This works for vectors of equal length too.
 
-What remains is verified by its inner products, in whole numbers.
-
-Queries and vectors travel in blocks of bounded size. The first pass searches
-one block of the longest vectors for every query, which gives the k-th scores
-that the second pass prunes all other blocks with.
+What remains is verified by its inner product, in whole numbers.
 """
 
 from __future__ import annotations
@@ -23,158 +20,100 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedcat.session import materialise
+from feedcat.llm.vector_cells import best_matches, matrix
 
-BLOCK_ROWS = 4096
 # The longest vector of a bucket is at most so many times its shortest.
 LENGTH_RATIO = 1.1
+BUCKET_ROWS = 1024
 # From this local threshold on, coordinates prune more than lengths.
-COORDINATE_COSINE = 0.5
-LARGEST = 2.0**62
-
-HITS = "query_id long, vec_id long, score long"
+COORDINATE_COSINE = 0.2
+# The part of the coordinates whose products are computed before the rest is bounded.
+LEADING = 0.75
+LARGEST = 2.0**500
+LONG = (1 << 63) - 1
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
-    """Each component x as floor(scale * x); null if the vector is null or
-    holds a component that is null, not finite or beyond 64 bits."""
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return F.when(fits & F.forall(vector, lambda x: ~F.isnan(x)), scaled)
+    """Each component x as floor(scale * x), a whole number of type double; null
+    if the vector is null or holds a component that is null or not finite."""
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x))
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    return F.when(finite, F.transform(floored, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x))))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` other rows
     with the highest inner products, ties to the smaller id.
 
-    ``vectors`` has ``vec_id`` and ``vector`` (array of long); ``is_query``
-    selects the queries. Rows with a null id or vector take no part, and only
-    vectors of a query's dimension are compared with it. Rows that share an id
-    count as one another's own and are never each other's result.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers;
+    ``is_query`` selects the queries. Rows with a null id or vector take no
+    part. Repeated ids and copies are treated as in
+    :mod:`feedcat.llm.vector_cells`. Scores beyond 64 bits count as the largest
+    (or smallest) number of 64 bits.
     """
-    usable = vectors.select("vec_id", "vector", is_query.alias("is_query")).where(
-        "vec_id is not null and vector is not null and size(vector) > 0"
-    )
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    grouped = usable.withColumns(
-        {
-            "dimension": F.size("vector"),
-            "bucket": F.when(length > 0, F.floor(F.log(length) / float(np.log(LENGTH_RATIO)))).otherwise(F.lit(-1)),
-        }
-    )
-    sizes = grouped.groupBy("dimension", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    blocks = materialise(_blocks(grouped.join(sizes, ["dimension", "bucket"]), "bucket"), "vector-blocks")
-    asked = grouped.where("is_query").withColumn("bucket", F.lit(0))
-    asked_sizes = asked.groupBy("dimension").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    queries = materialise(_blocks(asked.join(asked_sizes, "dimension"), "bucket"), "query-blocks")
-
-    longest = blocks.groupBy("dimension").agg(F.max(F.struct("bucket", "part")).alias("seed"))
-    seeds = longest.select("dimension", "seed.*")
-    first = _search(queries, blocks.join(seeds, ["dimension", "bucket", "part"]), k)
-    first = materialise(first, "first-hits")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    floors = first.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
-    floor_of = floors.select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor")).distinct()
-    pruned = asked.join(asked_sizes, "dimension").join(floor_of, "vec_id", "left")
-    others = blocks.join(seeds, ["dimension", "bucket", "part"], "left_anti")
-    second = _search(_blocks(pruned, "bucket"), others, k)
-    return (
-        first.unionByName(second)
-        .distinct()
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
-
-
-def _blocks(rows: DataFrame, bucket: str) -> DataFrame:
-    """Blocks of about ``BLOCK_ROWS`` rows of one bucket."""
-    if "floor" not in rows.columns:
-        rows = rows.withColumn("floor", F.lit(None).cast("long"))
-    return (
-        rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
-        .groupBy("dimension", bucket, "part")
-        .agg(F.collect_list(F.struct("vec_id", "vector", "floor")).alias("rows"))
-    )
-
-
-def _search(queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` of every block for every query. A stated set of queries
-    meets all vectors, block by block."""
-    asked = queries.select("dimension", F.col("rows").alias("queries"))
-    met = blocks.select("dimension", F.col("rows").alias("vectors")).join(asked, "dimension")
-    return met.select("queries", "vectors").mapInArrow(_best_of_blocks(k), HITS)
-
-
-def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, vectors, floors = rows.flatten()
-    matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-    return ids.to_numpy(zero_copy_only=False), matrix, floors.to_pylist()
-
-
-def _best_of_blocks(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for asked, held in zip(*batch.columns, strict=True):
-                hits = _best_of_block(_matrix(asked.values), _matrix(held.values), k)
-                columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*hits, strict=True)] if hits else None
-                if columns:
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
-
-    return run
-
-
-def _best_of_block(asked, held, k: int) -> list[tuple[np.ndarray, ...]]:
-    query_ids, queries, floors = asked
-    ids, vectors, _ = held
-    lengths = np.linalg.norm(vectors.astype(np.float64), axis=1)
-    order = np.lexsort((ids, -lengths))
-    ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-    directions = vectors / np.maximum(lengths, 1e-300)[:, None]
-    by_coordinate: dict[int, np.ndarray] = {}
-    # Products of doubles are exact while every sum stays below 2**53.
-    bound = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    exact = np.float64 if bound < 2.0**53 else np.int64
-    verified = vectors.astype(exact)
-    hits = []
-    for query_id, query, floor in zip(query_ids, queries, floors, strict=True):
-        near = np.arange(len(ids))
-        size = float(np.linalg.norm(query.astype(np.float64)))
-        if floor is not None and floor > 0 and size > 0:
-            needed = floor / size * (1 - 1e-9)  # a little less, for rounding
-            cosine = needed / max(lengths[0], 1e-300)
-            if cosine > 1:
-                continue
-            near = near[: np.searchsorted(-lengths, -needed, "right")]
-            if cosine >= COORDINATE_COSINE:
-                c = int(np.abs(query).argmax())
-                q = query[c] / size
-                slack = np.sqrt((1 - cosine**2) * max(0.0, 1 - q * q)) + 1e-9
-                if c not in by_coordinate:
-                    by_coordinate[c] = np.argsort(directions[:, c])
-                ranked = by_coordinate[c]
-                # A vector at the threshold angle lies within these bounds; one closer to the query than
-                # that lies between them and the query's own coordinate.
-                low, high = _bounds(q, cosine, slack)
-                along = directions[ranked, c]
-                near = ranked[np.searchsorted(along, low, "left") : np.searchsorted(along, high, "right")]
-        near = near[ids[near] != query_id]
-        scores = (verified[near] @ query.astype(exact)).astype(np.int64)
-        if len(near) > k:
-            least = np.partition(scores, -k)[-k]
-            near, scores = near[scores >= least], scores[scores >= least]
-        top = np.lexsort((ids[near], -scores))[:k]
-        hits.append((np.full(len(top), query_id), ids[near][top], scores[top]))
-    return hits
-
-
-def _bounds(q: float, cosine: float, slack: float) -> tuple[float, float]:
-    """Range of a unit vector's coordinate if its cosine with the query is at
-    least ``cosine``, where the query's own coordinate is ``q``."""
-    end = 1 + 1e-9  # a little more, for rounding
-    low = -end if -q >= cosine else q * cosine - slack
-    high = end if q >= cosine else q * cosine + slack
-    return low, high
+    numbers = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("asks"))
+    return best_matches(numbers, F.col("asks"), k, search, "long")
+
+
+def buckets(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of the vectors by bucket, longest first."""
+    order = np.argsort(-lengths, kind="stable")
+    start = 0
+    while start < len(order):
+        shortest = lengths[order[start]] / LENGTH_RATIO
+        stop = int(np.searchsorted(-lengths[order], -shortest, "right"))
+        stop = max(start + 1, min(stop, start + BUCKET_ROWS))
+        yield order[start:stop]
+        start = stop
+
+
+def to_verify(asked: np.ndarray, held: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each query (row) and vector of a bucket, whether their product may
+    reach the query's limit (-inf: none yet)."""
+    query_lengths, lengths = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
+    highest = query_lengths[:, None] * lengths * (1 + 1e-9)  # a little more, for rounding
+    may = highest >= limits[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cosine = limits / (query_lengths * lengths.max())
+    by_coordinate = np.flatnonzero((cosine >= COORDINATE_COSINE) & (cosine <= 1 + 1e-9))
+    lead = int(np.ceil(held.shape[1] * LEADING))
+    if len(by_coordinate) and lead < held.shape[1]:
+        some = asked[by_coordinate]
+        rest = np.linalg.norm(some[:, lead:], axis=1)[:, None] * np.linalg.norm(held[:, lead:], axis=1)
+        reach = some[:, :lead] @ held[:, :lead].T + rest + 1e-9 * highest[by_coordinate]
+        may[by_coordinate] &= reach >= limits[by_coordinate, None]
+    return may
+
+
+def search(queries: pa.Table, vectors: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    asked, held = matrix(queries), matrix(vectors)
+    leading = np.argsort(-np.abs(held).mean(axis=0), kind="stable")  # coordinates that say most come first
+    asked, held = asked[:, leading], held[:, leading]
+    near = [np.empty(0, np.int64)] * len(asked)
+    scores = [np.empty(0, np.int64)] * len(asked)
+    limits = np.full(len(asked), -np.inf)
+    for bucket in buckets(np.linalg.norm(held, axis=1)):
+        part = held[bucket]
+        may, largest = to_verify(asked, part, limits), np.abs(part).max() * held.shape[1]
+        for q in np.flatnonzero(may.any(axis=1)):
+            chosen = np.flatnonzero(may[q])
+            at = np.append(near[q], bucket[chosen])
+            score = np.append(scores[q], products(part[chosen], asked[q], largest))
+            best = np.lexsort((at, -score))[:k]
+            near[q], scores[q] = at[best], score[best]
+            if len(best) == k:
+                limits[q] = score[best[-1]]
+    return np.repeat(np.arange(len(asked)), [len(n) for n in near]), np.concatenate(near), np.concatenate(scores)
+
+
+def products(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products of whole numbers; doubles hold every sum below 2**53."""
+    if largest * np.abs(query).max() < 2.0**53:
+        return (vectors @ query).astype(np.int64)
+    own = [int(x) for x in query]
+    exact = [sum(int(a) * b for a, b in zip(v, own, strict=True)) for v in vectors]
+    return np.array([max(-LONG, min(LONG, s)) for s in exact], np.int64)

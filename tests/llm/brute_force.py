@@ -99,6 +99,35 @@ def top_matches(vectors: dict, queries: list, k: int) -> set:
     return out
 
 
+def near_pairs(words) -> set:
+    """Both orders of every two words that one edit separates."""
+    words, pairs = set(words), set()
+    holes: dict = defaultdict(set)
+    for w in words:
+        for k in range(len(w)):
+            rest = w[:k] + w[k + 1 :]
+            holes[k, rest].add(w)
+            if rest in words:
+                pairs |= {(w, rest), (rest, w)}
+    return pairs | {(a, b) for group in holes.values() for a in group for b in group if a != b}
+
+
+def spelling_variants(texts: list, min_length: int = 7, min_occurrences: int = 2, times: int = 10) -> dict:
+    """word: (form, root, occurrences, near words, occurrences of the form)."""
+    runs = Counter(ascii_lower(w) for t in texts for w in re.findall(r"[A-Za-zÀ-ÿ]+", t or ""))
+    n = {w: c for w, c in runs.items() if len(w) >= min_length and c >= min_occurrences}
+    near = defaultdict(set)
+    for a, b in near_pairs(n):
+        near[a].add(b)
+    form = {w: min(near[w], key=lambda x: (-n[x], x), default=None) for w in n}
+    form = {w: f if f and n[f] >= times * n[w] else None for w, f in form.items()}
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    return {w: (form[w], root(w), n[w], len(near[w]), n.get(form[w])) for w in n}
+
+
 def mix_targets(sizes: dict, weights: dict, most: int = 3) -> dict:
     """Targets by handing on what exceeds ``most`` times a source's size."""
     capped: dict = {}

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedcat.llm import exact_dedup, line_dedup, packing, quality, simhash_dedup, source_mix, substring_dedup, top_k_search
+from feedcat.llm import nearest_neighbours as nearest
+from feedcat.llm import vector_cells
 from feedcat.llm.language_id import UNKNOWN, fit_languages, language
+from feedcat.llm.nearest_neighbours import nearest_neighbours
+from feedcat.llm.spelling_variants import near_words, spelling_variants
 from feedcat.llm.token_counts import token_count
 from tests.llm import brute_force
 
@@ -149,31 +153,100 @@ def test_top_k(spark):
     assert {tuple(r) for r in found.collect()} == brute_force.top_matches(vectors, queries, 5)
 
 
-def test_top_k_prunes_without_loss(monkeypatch):
+def test_top_k_prunes_vectors_of_equal_length():
     rng = np.random.default_rng(3)
-    held = np.arange(500), (rng.normal(size=(500, 6)) * 900 / (1 + rng.random((500, 1)))).astype(np.int64), None
-    for query in held[1][:40]:
-        scores = np.sort(held[1] @ query)[::-1]
-        asked = np.array([-1]), query[None], [int(scores[3])]
-        ((_, _, got),) = top_k_search._best_of_block(asked, held, 4)
-        assert got.tolist() == scores[:4].tolist()
+    vectors = rng.normal(size=(3000, 64))
+    vectors = np.floor(1024 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    queries = vectors[:50]
+    scores = queries @ vectors.T
+    limits = np.sort(scores, axis=1)[:, -10]
+    may = top_k_search.to_verify(queries, vectors, limits)
+    assert may[scores >= limits[:, None]].all() and may.mean() < 0.25
 
 
 def test_top_k_of_vectors_along_the_axes(spark, monkeypatch):
-    monkeypatch.setattr(top_k_search, "BLOCK_ROWS", 40)  # several blocks
+    monkeypatch.setattr(vector_cells, "VECTORS_PER_CELL", 40)  # several cells
     vectors = {n: [0] * 3 for n in range(600)}
     for n, vector in vectors.items():
         vector[n % 3] = (1000 + n // 6 % 50) * (-1 if n % 7 == 0 else 1)  # with copies
     df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
     queries = [n for n in vectors if n % 20 == 0]
-    found = top_k_search.top_k(df, F.col("vec_id").isin(queries), k=5)
-    assert {tuple(r) for r in found.collect()} == brute_force.top_matches(vectors, queries, 5)
+    want = brute_force.top_matches(vectors, queries, 5)
+    for rows in (df, df.unionByName(df).unionByName(df)):  # repeated rows change nothing
+        found = top_k_search.top_k(rows, F.col("vec_id").isin(queries), k=5).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+    assert top_k_search.top_k(df.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
+
+
+def test_top_k_of_large_components(spark):
+    vectors = {0: [2**40, 1], 1: [2**20 + 1, 2**40 + 1], 2: [3, 2**41], 3: [2**62, 2**62], 4: [-(2**62), 5]}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<double>".replace("double", "long"))
+    found = {(r.query_id, r.vec_id): r.score for r in top_k_search.top_k(df, F.lit(True), k=4).collect()}
+    for (q, v), score in found.items():
+        exact = sum(a * b for a, b in zip(vectors[q], vectors[v], strict=True))
+        assert score == max(1 - 2**63, min(2**63 - 1, exact))
+    assert len(found) == 20
 
 
 def test_whole_numbers(spark):
-    rows = [([0.5, -0.0001],), ([float("nan")],), ([float("inf")],), ([None],), (None,), ([1e300],)]
+    rows = [([0.5, -0.0001],), ([float("nan")],), ([float("inf")],), ([None],), (None,), ([1e60],)]
     df = spark.createDataFrame(rows, "v array<double>").select(top_k_search.whole_numbers(F.col("v")).alias("v"))
-    assert [r.v for r in df.collect()] == [[512, -1], None, None, None, None, None]
+    assert [r.v for r in df.collect()] == [[512, -1], None, None, None, None, [1e60 * 1024]]
+
+
+def test_nearest_neighbours(spark, monkeypatch):
+    """Recall against all cosines, with copies, scaled copies and unusable vectors."""
+    monkeypatch.setattr(vector_cells, "VECTORS_PER_CELL", 500)
+    rng = np.random.default_rng(4)
+    vectors = {n: v.tolist() for n, v in enumerate(rng.normal(size=(1500, 32)))}
+    vectors |= {1500 + n: vectors[7] for n in range(40)} | {1600: [x * 1e200 for x in vectors[3]]}
+    odd = [(2000, None), (2001, [0.0] * 32), (2002, [float("nan")] * 32), (2003, [None] * 32), (None, [1.0] * 32), (2004, [])]
+    df = spark.createDataFrame([*vectors.items(), *odd, (0, vectors[0])], "vec_id long, vector array<double>")
+    found = nearest_neighbours(df, F.col("vec_id") % 25 == 0, k=5).collect()
+    assert Counter(r.query_id for r in found) == {n: 5 for n in vectors if n % 25 == 0}
+    ids = np.array(list(vectors))
+    units = np.array([np.array(v) / max(map(abs, v)) for v in vectors.values()])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    hits = 0
+    for q in {r.query_id for r in found}:
+        cosine = dict(zip(ids.tolist(), (units @ units[ids == q][0]).round(12), strict=True))
+        want = sorted((i for i in cosine if i != q), key=lambda i: (-cosine[i], i))[:5]
+        own = sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)
+        assert all(r.score == pytest.approx(cosine[r.vec_id]) for r in own)
+        hits += len({r.vec_id for r in own} & set(want))
+    assert hits >= 0.95 * len(found)
+    assert nearest_neighbours(df.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_estimates_stay_within_their_bounds(spark):
+    rng = np.random.default_rng(5)
+    units = nearest.unit(rng.normal(size=(400, 48)))
+    df = spark.createDataFrame([(u.tolist(),) for u in units], "v array<double>")
+    codes = [r[0] for r in df.select(nearest.one_bit_codes(F.col("v"))).collect()]
+    bits = np.frombuffer(b"".join(bytes(c.bits) for c in codes), np.uint8).reshape(400, -1)
+    correction = np.array([c.correction for c in codes])
+    off = nearest.estimates(units @ nearest.rotation(48), bits, correction) - units @ units.T
+    spread = np.sqrt((1 - correction**2) / 47) / correction
+    assert bits.shape[1] == 6 and (np.abs(off) <= nearest.ERROR_BOUND * spread).mean() > 0.97
+
+
+def test_spelling_variants(spark):
+    words = ["reading"] * 30 + ["raeding", "readings"] * 2 + ["readng", "reeding", "reeding"] + ["bricklayer"] * 2000
+    words += ["bricklaier"] * 150 + ["briclaier"] * 3 + ["éclatante"] * 20 + ["éclatant", "eclatante"] * 2 + ["short"] * 9
+    rows = [(n, " ".join(words[n::7]).title() + " 7", "w") for n in range(7)] + [(8, None, "w"), (9, "", "w")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, word string")
+    found = {r.word: tuple(r)[1:] for r in spelling_variants(df).collect()}
+    assert found == brute_force.spelling_variants([r[1] for r in rows])
+    assert found["briclaier"][:2] == ("bricklaier", "bricklayer") and found["reeding"][0] == "reading"
+    assert spelling_variants(df.where("doc_id < 0")).count() == 0
+
+
+def test_near_words_of_random_letters(spark):
+    rng = random.Random(8)
+    words = list({"".join(rng.choices("abc", k=rng.randrange(1, 9))) for _ in range(900)}) + ["a" * 5000, "a" * 5001]
+    df = spark.createDataFrame([(w, n + 1) for n, w in enumerate(words)], "word string, n long")
+    found = [(r.word, r.near) for r in near_words(df).collect()]
+    assert len(found) == len(set(found)) and set(found) == brute_force.near_pairs(words)
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
