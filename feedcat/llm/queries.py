@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedcat.llm.collocations import collocations
 from feedcat.llm.exact_dedup import equal_text_groups
 from feedcat.llm.language_id import fit_languages, language
 from feedcat.llm.line_dedup import drop_common_lines
@@ -132,3 +133,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """About the five nearest neighbours of every fiftieth vector by cosine."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of two to four words in each language."""
+    return collocations(read_table(spark, folder, "documents"))

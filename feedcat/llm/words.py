@@ -44,10 +44,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITESPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words of each text."""
     solid = np.ones(256, bool)
-    solid[list(WHITESPACE)] = False
+    solid[list(separators)] = False
     solid = solid[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True

@@ -142,3 +142,30 @@ def mix_targets(sizes: dict, weights: dict, most: int = 3) -> dict:
         capped |= over
         if math.isclose(sum(capped.values()), sum(sizes.values())) or len(capped) == len(sizes):
             return capped | {s: 0.0 for s in sizes if s not in capped}
+
+
+def collocations(docs: list[tuple], min_count: int = 30, top: int = 2000) -> set:
+    """Rows of (lang, rank, phrase, a, l, r, n, score) for (text, lang)."""
+    counts, total = defaultdict(Counter), Counter()
+    for text, lang in docs:
+        for piece in re.split(r"[.,;:!?\n-\r]", ascii_lower(text or "")):
+            words = re.findall(r"[^ \t]+", piece)
+            total[lang or "und"] += len(words)
+            for k in range(1, 5):
+                counts[lang or "und"].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+    out = set()
+    for lang, f in counts.items():
+        phrases = [(p, a) for p, a in f.items() if len(p) > 1 and a >= min_count]
+        inside: Counter = Counter()
+        for p, a in phrases:
+            for k in range(2, len(p)):
+                for i in range(len(p) - k + 1):
+                    inside[p[i : i + k]] = max(inside[p[i : i + k]], a)
+        rows = []
+        for p, a in phrases:
+            if 100 * inside[p] < 80 * a:
+                score, _, left, right = min((2000000 * a // (f[p[:k]] + f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (s, a, phrase, left, right) in enumerate(sorted(rows)[:top], 1):
+            out.add((lang, rank, phrase.decode(), -a, left, right, total[lang], -s))
+    return out

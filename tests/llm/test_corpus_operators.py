@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedcat.llm import exact_dedup, line_dedup, packing, quality, simhash_dedup, source_mix, substring_dedup, top_k_search
+from feedcat.llm import collocations, exact_dedup, line_dedup, packing, quality, simhash_dedup, source_mix
 from feedcat.llm import nearest_neighbours as nearest
-from feedcat.llm import vector_cells
+from feedcat.llm import substring_dedup, top_k_search, vector_cells
 from feedcat.llm.language_id import UNKNOWN, fit_languages, language
 from feedcat.llm.nearest_neighbours import nearest_neighbours
 from feedcat.llm.spelling_variants import near_words, spelling_variants
 from feedcat.llm.token_counts import token_count
+from feedcat.llm.transducers import Transducer, summed
 from tests.llm import brute_force
 
 SCHEMA = "doc_id long, text string, source string, row string, doc string, score double"
@@ -241,6 +242,44 @@ def test_spelling_variants(spark):
     assert spelling_variants(df.where("doc_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("held", [collocations.HELD, 50])  # the second writes out counts all the time
+def test_collocations(spark, monkeypatch, held):
+    monkeypatch.setattr(collocations, "HELD", held)
+    monkeypatch.setattr(collocations, "RANGE_BYTES", 5000)
+    monkeypatch.setattr(collocations, "LOOKUPS", 10)
+    rng = random.Random(9)
+    words = "Éa b cc new york city of the . , the\tof \n x".split(" ")
+    rows = [(n, " ".join(rng.choices(words, k=60)) + " New York! city of stars", ["x", "y", None][n % 3], "p") for n in range(240)]
+    rows += [(300, None, "x", "p"), (301, "", "z", "p"), (302, "a " * 20_000, "y", "p"), rows[0]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, phrase string").repartition(3)
+    found = collocations.collocations(df, top=60).collect()
+    want = brute_force.collocations([(r[1], r[2]) for r in rows], top=60)
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 60
+    assert collocations.collocations(df.where("doc_id < 0")).count() == 0
+
+
+def test_transducers_add_up_and_look_up():
+    rng = np.random.default_rng(10)
+
+    def sequences(n, depth):
+        paths = rng.integers(1, 5, (n, depth)).astype(np.uint64)
+        paths[np.arange(depth) >= rng.integers(1, depth + 1, n)[:, None]] = 0
+        return paths, rng.integers(1, 9, n)
+
+    for depth in (1, 2, 4) * 10:
+        parts, want = [sequences(n, depth) for n in (80, 5)], Counter()
+        for path, count in ((p, c) for paths, counts in parts for p, c in zip(paths.tolist(), counts.tolist(), strict=True)):
+            for k in range(1, depth + 1):
+                if path[k - 1]:
+                    want[tuple(path[:k])] += count
+        one, other = (Transducer.of_sorted(*summed(*p)) for p in parts)
+        both = Transducer.from_bytes(*one.to_bytes(), depth).union(other)
+        found = {tuple(x for x in p if x): n for p, n in zip(*(x.tolist() for x in both.sequences()[:2]), strict=True)}
+        assert found == want
+        asked, _ = sequences(50, depth)
+        assert both.compose(asked).tolist() == [want[tuple(x for x in p if x)] for p in asked.tolist()]
+
+
 def test_near_words_of_random_letters(spark):
     rng = random.Random(8)
     words = list({"".join(rng.choices("abc", k=rng.randrange(1, 9))) for _ in range(900)}) + ["a" * 5000, "a" * 5001]
