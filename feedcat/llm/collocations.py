@@ -34,6 +34,7 @@ PAIR_BITS = 1 << 26  # of the table of frequent pairs: 8 MB
 RANGE_BYTES = 16 << 20  # of text whose sequences meet in one range, about
 HELD = 1 << 21  # sequences held by a task before it writes them
 LOOKUPS = 1 << 19  # parts looked up in one task, about
+SHARES = 8  # of a language's phrases that are ranked by themselves, for each LOOKUPS sequences
 SCALE = 1_000_000
 
 COUNTS = "lang string, range long, arcs long, labels binary, ends binary, below binary, words binary"
@@ -85,8 +86,14 @@ def collocations(
         .groupBy("lang", "words", "a", "cut")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("phrase"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = spelt.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    best_first = F.desc("cut.score"), F.desc("a"), "phrase"
+    # The best of every share of a language's phrases first, so that no task sorts all of them.
+    shares = 1 + sequences.count() // LOOKUPS
+    share = F.pmod(F.xxhash64("phrase"), F.lit(shares * SHARES))
+    for keys in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first)).cast("long")
+        spelt = spelt.withColumn("share", share).withColumn("rank", place).where(F.col("rank") <= top)
+    ranked = spelt
     return ranked.join(languages, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 

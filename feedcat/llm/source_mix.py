@@ -54,9 +54,9 @@ def mixing_plan(
     ``size`` counts words (null text: 0), ``target`` the words to take from the
     source, and ``positions`` lists when the document is taken, from 0 (start
     of training) to 1; it is empty if it never is. ``row`` identifies the row
-    by id and text. Sources of null are one source. Reruns agree.
+    by id, text and source. Sources of null are one source. Reruns agree.
     """
-    row = F.xxhash64(id_column, text_column)
+    row = _row(id_column, text_column, source_column)
     sized = materialise(
         docs.select(
             F.col(id_column).alias("doc_id"),
@@ -97,20 +97,26 @@ def mixing_plan(
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame, **options) -> DataFrame:
     """The columns of ``docs``, a row for each time a document is taken,
-    range-sorted by training position: file by file, row by row."""
-    plan = mixing_plan(docs, schedule, **options)
-    positions = plan.groupBy("row").agg(F.min("positions").alias("positions"))  # equal rows share theirs
-    row = F.xxhash64(options.get("id_column", "doc_id"), options.get("text_column", "text"))
+    range-sorted by training position: file by file, row by row. Rows equal in
+    id, text and source are copies: one of them stands for each time that any
+    of them is taken."""
+    taken = mixing_plan(docs, schedule, **options).select("row", F.explode("positions").alias("position"))
+    names = (("id_column", "doc_id"), ("text_column", "text"), ("source_column", "source"))
+    row = _row(*(options.get(option, name) for option, name in names))
     return (
         docs.select(row.alias("row"), F.struct("*").alias("doc"))
-        .join(positions, "row")
-        .select("doc", F.explode("positions").alias("position"), "row")
+        .dropDuplicates(["row"])
+        .join(taken, "row")
         .repartitionByRange("position", "row")
         .sortWithinPartitions("position", "row")
         .select("doc.*")
     )
 
 
+def _row(id_column: str, text_column: str, source_column: str) -> Column:
+    return F.xxhash64(id_column, text_column, source_column, F.isnull(text_column))  # a hash passes over nulls
+
+
 def _with_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Joins on ``source`` and ``keys``; a null source equals itself."""
     right = right.withColumnsRenamed({k: f"_{k}" for k in ("source", *keys)})

@@ -135,6 +135,17 @@ def test_source_mix_reaches_its_targets(docs, texts, nothing):
     assert source_mix.mixed_documents(nothing, source_mix.cyclic_weights(nothing)).columns == nothing.columns
 
 
+def test_source_mix_of_repeated_rows(spark):
+    rows = [(1, "a b c", "a")] * 30 + [(n, "a b", ["b", None][n % 2]) for n in range(100)] + [(1, "a b c", None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    schedule = source_mix.cyclic_weights(docs, (1, 2, 4))
+    planned = Counter()
+    for r in source_mix.mixing_plan(docs, schedule).collect():
+        planned[r.source] += len(r.positions)
+    assert Counter(r.source for r in source_mix.mixed_documents(docs, schedule).collect()) == planned
+    assert 0 < planned["a"] < 30
+
+
 def test_source_mix_follows_a_changing_schedule(spark):
     docs = spark.createDataFrame([(n, "a b c d", "ab"[n % 2]) for n in range(400)], "doc_id long, text string, source string")
     schedule = spark.createDataFrame([("a", 0, 3.0), ("a", 1, 1.0), ("b", 0, 1.0), ("b", 1, 3.0)], "source string, phase int, weight double")
@@ -333,6 +344,13 @@ def test_languages(spark):
     assert found[1000].lang == found[1001].lang == UNKNOWN and found[1002].lang != UNKNOWN
     strict = test.select("doc_id", language(F.col("text"), model, max_distance=0.5)["lang"].alias("lang"))
     assert dict(strict.collect())[1002] == UNKNOWN
+    # Without its labels, a language is rejected; the others stay.
+    model = fit_languages(spark.createDataFrame([r for r in rows[:120] if r[2] != "y"], "doc_id long, text string, lang string"))
+    longer = [(n, " ".join(rng.choices(words[k].split(), k=60)), k) for n, k in enumerate("xyz" * 20)]
+    known = spark.createDataFrame(longer, "doc_id long, text string, lang string").select(
+        "lang", language(F.col("text"), model, known_only=True)["lang"].alias("found")
+    )
+    assert {tuple(r) for r in known.distinct().collect()} == {("x", "x"), ("y", UNKNOWN), ("z", "z")}
     unlearned = fit_languages(test.where("doc_id >= 1000"))
     assert test.select(language(F.col("text"), unlearned)["lang"]).distinct().collect() == [(UNKNOWN,)]
 
