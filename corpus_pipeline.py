@@ -19,16 +19,15 @@ from feedcat.llm.source_mix import cyclic_weights, mixed_documents
 from feedcat.session import materialise
 from feedcat.sources.tables import read_table
 
-# Texts further than this from every known language are not prose in any of them.
-MAX_LANGUAGE_DISTANCE = 0.97
 # Stands for a missing document id: larger than any other.
 NO_ID = (1 << 63) - 1
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes documents in none of the languages that the labels name; null
-    texts and texts without a letter are in none."""
-    found = language(F.col("text"), fit_languages(docs), MAX_LANGUAGE_DISTANCE)
+    """Removes documents in none of the languages that the labels name: those
+    less like any of them than labelled texts are, null texts and texts without
+    a letter."""
+    found = language(F.col("text"), fit_languages(docs), known_only=True)
     return docs.where(found["lang"] != UNKNOWN)
 
 
