@@ -33,6 +33,8 @@ def _numeric_key(df: DataFrame, column: str) -> Column:
 
 def block_of(df: DataFrame, column: str, blocks: int, relative_error: float = 0.001) -> Column:
     """Block number of each row: non-decreasing in ``column``, about equal sizes."""
+    if blocks < 2:
+        return F.lit(0)
     key = _numeric_key(df, column)
     probs = [i / blocks for i in range(1, blocks)]
     bounds = sorted({b for b in df.select(key.alias("_k")).approxQuantile("_k", probs, relative_error) if b is not None})

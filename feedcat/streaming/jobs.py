@@ -88,3 +88,15 @@ SELECT seq, delivery_id, exported_at,
        CAST(floor((epoch_us(ahead) - epoch_us(exported_at)) / 1000000) AS BIGINT) AS behind_seconds
 FROM m WHERE late
 """
+
+
+def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines of each event-time hour, written once when no line can join
+    it any more; open hours are not in the table."""
+    return fs.hourly_counts(spark, _hourly_run(spark, folder), closed_only=True)
+
+
+STREAM_CLOSED_HOURS_SQL = f"""
+SELECT window_start, lines FROM ({STREAM_HOURLY_LINE_COUNTS_SQL})
+WHERE window_start <= (SELECT max(exported_at) FROM feed_lines) - INTERVAL 7 HOUR
+"""
