@@ -25,6 +25,15 @@ def nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
 
 
+@F.pandas_udf(T.StringType())
+def without_accents(text: pd.Series) -> pd.Series:
+    """Letters without their marks: ``'mét.'`` becomes ``'met.'``."""
+    marks = unicodedata.combining
+    return text.map(
+        lambda s: "".join(c for c in unicodedata.normalize("NFD", s) if not marks(c)) if isinstance(s, str) else None
+    )
+
+
 def loose_key(c: Column) -> Column:
     """Matching key that forgives blanks at the ends, composition and case."""
     from feedcat.functions.text import strip_whitespace

@@ -86,7 +86,8 @@ SELECT {_KEYED_SQL} FROM ({INCOMING_SQL})
 
 
 def upserted_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.upsert_products(tables.catalogue(spark, folder).select(*KEYED_COLUMNS), _incoming(spark, folder))
+    incoming = materialise(_incoming(spark, folder), "incoming-rows")  # read by both sides of the upsert
+    return merge.upsert_products(tables.catalogue(spark, folder).select(*KEYED_COLUMNS), incoming)
 
 
 def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:

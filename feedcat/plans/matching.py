@@ -1,24 +1,20 @@
 """Similarity searches over labels and listings, without comparing all pairs.
 
-* Vocabulary suggestions match each untranslated label to vocabulary
-  entries through shared character trigrams (an equi-join on the trigram),
-  scoring candidates by trigram Jaccard similarity.
-* Near-duplicate listings use MinHash signatures (computed per listing as
-  column expressions) and LSH bands to find candidates. Within the bucket of a
-  band, listings are compared with a few of its members at a time until all
-  that may be alike have met; the Jaccard similarity of the two token sets
+* Vocabulary suggestions learn what single words mean from the labels that have
+  a translation, and put the words of other labels together. Words that are not
+  known meet similar ones through shared trigrams (an equi-join).
+* Near-duplicate listings meet through their rarest tokens, of which alike
+  listings share at least one. The Jaccard similarity of the two token sets
   decides each link, and linked products are grouped by connected components.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcat.functions.unicode import loose_key
-from feedcat.functions.vocabulary import COLOR, TRANSMISSION, vocabulary_map
+from feedcat.functions.unicode import loose_key, without_accents
+from feedcat.functions.vocabulary import COLOR, TRANSMISSION
 from feedcat.operators.graph import connected_components
 from feedcat.operators.joins import small_side
 from feedcat.plans import catalogue as stage_queries
@@ -39,67 +35,105 @@ def trigrams(text: Column) -> Column:
 _SOURCES = {COLOR: "BodyColorText", TRANSMISSION: "TransmissionTypeText"}
 
 
-def _missed_labels(spark: SparkSession, folder: str) -> DataFrame:
-    pre = stage_queries.preprocess_feed(spark, folder)
-    vocab = tables.vocab_entries(spark, folder)
-    out = None
-    for vocabulary, column in _SOURCES.items():
-        counts = pre.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("source_text")).agg(
-            F.count(F.lit(1)).alias("products")
-        )
-        known = small_side(vocabulary_map(vocab, vocabulary).select("source_text"))
-        missed = counts.join(known, "source_text", "left_anti").withColumn("vocabulary", F.lit(vocabulary))
-        out = missed if out is None else out.unionByName(missed)
-    return out
+# A known word stands for an unknown one if this share of their trigrams agrees.
+WORD_SIMILARITY = 0.5
+ABBREVIATED = 0.9
 
 
-def suggest_vocabulary_entries(spark: SparkSession, folder: str, min_score: float = 0.3) -> DataFrame:
-    """For every untranslated colour and transmission label, the most similar
-    vocabulary entry and the catalogue term it would translate to.
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``vocabulary, source_text, products, target_text`` of every label that
+    products have; ``target_text`` is null where the vocabulary has no entry."""
+    texts = F.array(*[F.struct(F.lit(v).alias("vocabulary"), F.col(c).alias("source_text")) for v, c in _SOURCES.items()])
+    labels = stage_queries.preprocess_feed(spark, folder).select(F.inline(texts)).where("source_text is not null")
+    counts = labels.groupBy("vocabulary", "source_text").agg(F.count("*").alias("products"))
+    entries = tables.vocab_entries(spark, folder).groupBy("vocabulary", "source_text").agg(F.min("target_text").alias("target_text"))
+    return materialise(counts.join(small_side(entries), ["vocabulary", "source_text"], "left"), "labels")
+
 
-    Columns: vocabulary, source_text, products, suggested_source,
-    suggested_target, score (trigram Jaccard similarity of the normalised
-    texts; 1.0 when they agree after trimming, composition and case).
+def learned_words(entries: DataFrame) -> DataFrame:
+    """``vocabulary, known, meaning, heads``: what each word of the translated
+    labels means, and whether the meaning begins some catalogue term.
+
+    ``entries`` has ``vocabulary, source_text, target_text, products``. A
+    word's meaning is the word of the translations that comes with it most
+    exclusively, over all products.
     """
-    missed = _missed_labels(spark, folder).withColumn("_key", loose_key(F.col("source_text")))
-    entries = (
-        tables.vocab_entries(spark, folder)
-        .filter(F.col("vocabulary").isin(*_SOURCES))
-        .select("vocabulary", F.col("source_text").alias("suggested_source"), F.col("target_text").alias("suggested_target"))
-        .withColumn("_vkey", loose_key(F.col("suggested_source")))
-    )
-    m = missed.withColumn("_tris", trigrams(F.col("_key")))
-    v = entries.withColumn("_vtris", trigrams(F.col("_vkey")))
-    m_long = m.select("vocabulary", "source_text", F.size("_tris").alias("_na"), F.explode("_tris").alias("_tri"))
-    v_long = v.select(
-        "vocabulary", "suggested_source", "suggested_target", F.size("_vtris").alias("_nb"), F.explode("_vtris").alias("_tri")
-    )
-    shared = (
-        m_long.join(small_side(v_long), ["vocabulary", "_tri"])
-        .groupBy("vocabulary", "source_text", "suggested_source", "suggested_target", "_na", "_nb")
-        .agg(F.count(F.lit(1)).alias("_shared"))
-        .withColumn("score", F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared")))
+    told = entries.select(
+        "vocabulary",
+        (F.col("products") + 1).alias("n"),
+        F.split(loose_key(F.col("source_text")), " +").alias("source"),
+        F.split("target_text", " +").alias("target"),
     )
-    best = shared.groupBy("vocabulary", "source_text").agg(
-        F.max_by(
-            F.struct("suggested_source", "suggested_target", "score"), F.struct("score", "suggested_source")
-        ).alias("_best")
+    known = told.select("vocabulary", "n", "target", F.explode(F.array_distinct("source")).alias("known"))
+    meant = told.select("vocabulary", "n", F.col("target")[0].alias("first"), F.explode(F.array_distinct("target")).alias("meaning"))
+    known_n = known.groupBy("vocabulary", "known").agg(F.sum("n").alias("known_n"))
+    meant_n = meant.groupBy("vocabulary", "meaning").agg(F.sum("n").alias("meant_n"), F.max(F.col("first") == F.col("meaning")).alias("heads"))
+    together = known.select("vocabulary", "known", "n", F.explode("target").alias("meaning")).groupBy("vocabulary", "known", "meaning").agg(F.sum("n").alias("n"))
+    closeness = 2 * F.col("n") / (F.col("known_n") + F.col("meant_n"))
+    best = F.max_by(F.struct("meaning", "heads"), F.struct(closeness, "meaning")).alias("_best")
+    joined = together.join(known_n, ["vocabulary", "known"]).join(meant_n, ["vocabulary", "meaning"])
+    return joined.groupBy("vocabulary", "known").agg(best).select("vocabulary", "known", "_best.*")
+
+
+def suggest_vocabulary_entries(spark: SparkSession, folder: str, min_score: float = 0.3) -> DataFrame:
+    """For every colour and transmission label without a translation, a catalogue
+    term put together from what its words mean in translated labels.
+
+    Columns: vocabulary, source_text, products, suggested_source (the known
+    words), suggested_target, score (how alike the label's words are to the
+    known ones, 1.0 if all are the same but for case, composition and blanks).
+    A word that is not known may be close to one, or be written out where the
+    vocabulary abbreviates. Labels of which only by-words such as the finish are
+    known get no suggestion.
+    """
+    labels = _labels(spark, folder)
+    missed = labels.where("target_text is null").select("vocabulary", "source_text", "products")
+    words = materialise(learned_words(labels.where("target_text is not null").unionByName(_unused_entries(labels, spark, folder))), "learned-words")
+
+    def letters(word: str) -> Column:
+        return F.regexp_replace(without_accents(F.col(word)), r"\.$", "")
+
+    asked = missed.select("vocabulary", "source_text", F.posexplode(F.split(loose_key(F.col("source_text")), " +")).alias("place", "word"))
+    asked = asked.where("word != ''").withColumn("letters", letters("word"))
+    known = words.withColumn("known_letters", letters("known"))
+    a, b = trigrams(F.col("letters")), trigrams(F.col("known_letters"))
+    met = asked.withColumn("trigram", F.explode(a)).join(small_side(known.withColumn("trigram", F.explode(b))), ["vocabulary", "trigram"])
+    likeness = (
+        F.when(F.col("word") == F.col("known"), 1.0)
+        .when(F.col("known").endswith(".") & F.startswith("letters", "known_letters"), ABBREVIATED)
+        .otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
     )
-    out = missed.join(best, ["vocabulary", "source_text"], "left").select(
-        "vocabulary",
-        "source_text",
-        "products",
-        F.col("_best.suggested_source").alias("suggested_source"),
-        F.col("_best.suggested_target").alias("suggested_target"),
-        F.col("_best.score").cast("double").alias("score"),
+    closest = F.max_by(F.struct("known", "meaning", "heads", "likeness"), F.struct("likeness", "known")).alias("_known")
+    understood = (
+        met.withColumn("likeness", likeness)
+        .where(F.col("likeness") >= WORD_SIMILARITY)
+        .groupBy("vocabulary", "source_text", "place")
+        .agg(closest)
     )
-    keep = F.col("score") >= min_score
-    return out.select(
-        "vocabulary",
-        "source_text",
-        "products",
-        *[F.when(keep, F.col(c)).alias(c) for c in ("suggested_source", "suggested_target", "score")],
+    in_order = F.sort_array(F.collect_list(F.struct("place", "_known")))["_known"]
+    sizes = asked.groupBy("vocabulary", "source_text").agg(F.count("*").alias("_words"))
+    composed = (
+        understood.groupBy("vocabulary", "source_text")
+        .agg(in_order.alias("_parts"))
+        .where(F.exists("_parts", lambda p: p["heads"]))
+        .join(sizes, ["vocabulary", "source_text"])
+        .select(
+            "vocabulary",
+            "source_text",
+            F.array_join(F.col("_parts.known"), " ").alias("suggested_source"),
+            F.array_join(F.array_distinct("_parts.meaning"), " ").alias("suggested_target"),
+            (F.aggregate("_parts.likeness", F.lit(0.0), lambda s, x: s + x) / F.col("_words")).alias("score"),
+        )
+        .where(F.col("score") >= min_score)
     )
+    return missed.join(composed, ["vocabulary", "source_text"], "left")
+
+
+def _unused_entries(labels: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary entries whose label no product has."""
+    entries = tables.vocab_entries(spark, folder).where(F.col("vocabulary").isin(*_SOURCES))
+    unused = entries.join(labels, ["vocabulary", "source_text"], "left_anti")
+    return unused.select("vocabulary", "source_text", F.lit(0).cast("long").alias("products"), "target_text")
 
 
 # Pivot of the listing texts: the description header, the feature list and
@@ -115,22 +149,7 @@ def listing_tokens(products: DataFrame) -> Column:
     return F.array_distinct(F.filter(F.concat(words, features), lambda t: F.length(t) > 0))
 
 
-def minhash_signatures(listings: DataFrame, tokens: Column, hashes: int, key: str = "id") -> DataFrame:
-    """``key, sig``: per seed, the smallest 64-bit hash of any of the tokens.
-
-    Tokens are exploded and the per-seed minima are plain ``min`` aggregates
-    over fixed-width hashes, so the work stays in generated code and is
-    combined map-side before the shuffle on the key.
-    """
-    exploded = listings.select(key, F.explode(tokens).alias("_t"))
-    hashed = exploded.select(key, *[F.xxhash64(F.lit(i), F.col("_t")).alias(f"_m{i}") for i in range(hashes)])
-    mins = hashed.groupBy(key).agg(*[F.min(f"_m{i}").alias(f"_m{i}") for i in range(hashes)])
-    return mins.select(key, F.array(*[F.col(f"_m{i}") for i in range(hashes)]).alias("sig"))
-
-
-def near_duplicate_listings(
-    spark: SparkSession, folder: str, bands: int = 20, rows: int = 4, min_similarity: float = 0.8
-) -> DataFrame:
+def near_duplicate_listings(spark: SparkSession, folder: str, min_similarity: float = 0.8) -> DataFrame:
     """Groups of product keys whose descriptions and feature lists nearly agree.
 
     Columns: id, group_id (the group's smallest key), group_size,
@@ -138,37 +157,23 @@ def near_duplicate_listings(
     that it was linked with). Only groups of at least two keys are returned.
     """
     listings = stages.preprocess(tables.feed_lines(spark, folder), LISTING_SPEC)
-    return near_duplicates(listings, bands, rows, min_similarity)
+    return near_duplicates(listings, min_similarity)
 
 
-# Members of a bucket that all others are compared with at a time: in the first round, and at most.
-HUBS, MOST_HUBS = 16, 512
-
-
-def near_duplicates(listings: DataFrame, bands: int = 20, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
+def near_duplicates(listings: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Near-duplicate groups of listings with ``id``, ``type_name_full``,
     ``Properties`` and ``SellerNotes`` columns (see
     :func:`near_duplicate_listings`).
 
-    Listings are linked if the Jaccard similarity s of their token sets is at
-    least ``min_similarity``. They meet if they share a band, which a pair
-    misses with a probability of ``(1 - s**rows) ** bands``: with the defaults
-    0.00003 at 0.8, and less above. Listings with equal token sets are
-    compared once.
+    Listings are linked if the Jaccard similarity of their token sets is at
+    least ``min_similarity``. Listings with equal token sets are compared once.
     """
     products = listings.filter(F.col("id").isNotNull())
     tokens = F.array_sort(F.array_distinct(F.flatten(F.collect_list(listing_tokens(products)))))
     described = materialise(products.groupBy("id").agg(tokens.alias("tokens")).where("size(tokens) > 0"), "token-sets")
     texts = described.groupBy("tokens").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     texts = materialise(texts, "distinct-listings")
-    band = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows))
-    )
-    signed = minhash_signatures(texts, F.col("tokens"), bands * rows, key="node")
-    buckets = materialise(signed.select("node", F.explode(band).alias("bucket")), "buckets")
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
-    members = buckets.join(crowded, "bucket").join(texts.select("node", "tokens"), "node")
-    links = materialise(similar_in_buckets(members, min_similarity), "similar-listings")
+    links = materialise(similar_sets(texts, min_similarity), "similar-listings")
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "similarity")
     closest = ends.groupBy("node").agg(F.max("similarity").alias("similarity"))
     grouped = (
@@ -185,51 +190,33 @@ def near_duplicates(listings: DataFrame, bands: int = 20, rows: int = 4, min_sim
     )
 
 
-def similar_in_buckets(members: DataFrame, min_similarity: float) -> DataFrame:
-    """``src, dst, similarity``: links that join all members of a bucket whose
-    token sets are alike, directly or through others.
+def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """``src, dst, similarity``: every two rows of ``sets`` (``node, tokens``)
+    whose Jaccard similarity is at least ``min_similarity``, once, ``src`` the
+    larger node.
 
-    ``members`` has ``bucket, node, tokens``. In each round the smallest
-    nodes of a bucket meet all its members and leave it: ``HUBS`` at first,
-    then twice as many each time, up to ``MOST_HUBS``. A bucket is settled when
-    its first node is linked with all that stay.
+    Two such sets differ in few tokens, so each has one of the other's tokens
+    among its own rarest ones. Only these are indexed; common tokens, which
+    very many sets share, are hardly ever among them.
     """
-    waiting = materialise(members.select("bucket", "node", "tokens"), "bucket-members")
-    found, at_once = [], HUBS
-    while not waiting.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        first = waiting.withColumn("_place", place).where(F.col("_place") <= at_once)
-        hubs = first.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "tokens"))).alias("hubs"))
-        scored = F.transform(
-            F.filter("hubs", lambda hub: hub["node"] < F.col("node")),
-            lambda hub: F.struct(
-                hub["node"].alias("dst"), _similarity(F.col("tokens"), hub["tokens"], min_similarity).alias("similarity")
-            ),
-        )
-        met = materialise(
-            waiting.join(hubs, "bucket").select(
-                "bucket",
-                "node",
-                "tokens",
-                (F.col("node") > F.element_at("hubs", -1)["node"]).alias("stays"),
-                F.filter(scored, lambda s: s["similarity"] >= min_similarity).alias("near"),
-                F.element_at("hubs", 1)["node"].alias("first"),
-            ),
-            "compared-listings",
-        )
-        found.append(met.select(F.col("node").alias("src"), F.inline("near")))
-        apart = F.col("stays") & ~F.exists("near", lambda s: s["dst"] == F.col("first"))
-        unsettled = met.groupBy("bucket").agg(F.max(apart).alias("_apart"), F.count_if("stays").alias("_n"))
-        unsettled = unsettled.where("_apart and _n > 1").select("bucket")
-        waiting = materialise(met.where("stays").select("bucket", "node", "tokens").join(unsettled, "bucket"), "bucket-members")
-        at_once = min(2 * at_once, MOST_HUBS)
-    if not found:
-        return members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(1.0).alias("similarity")).limit(0)
-    return reduce(DataFrame.unionByName, found).distinct()
-
-
-def _similarity(a: Column, b: Column, least: float) -> Column:
-    """Jaccard similarity of two sets; null if their sizes alone keep it below ``least``."""
+    size = F.size("tokens")
+    each = sets.select("node", F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count("*").alias("sets"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "token")))["token"]
+    ordered = each.join(counts, "token").groupBy("node").agg(rarest_first.alias("tokens"))
+    indexed = F.slice("tokens", F.lit(1), (size - F.ceil(size * min_similarity - 1e-9) + 1).cast("int"))
+    index = materialise(ordered.select("node", "tokens", F.posexplode(indexed).alias("place", "token")), "rare-tokens")
+
+    a, b = F.col("a.tokens"), F.col("b.tokens")
+    smaller, larger = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    # What can still be shared, from this token on, if it is the first shared one.
+    rest = F.least(F.size(a) - F.col("a.place"), F.size(b) - F.col("b.place"))
+    needed = F.ceil((F.size(a) + F.size(b)) * (min_similarity / (1 + min_similarity)) - 1e-9)
+    meets = (F.col("a.token") == F.col("b.token")) & (F.col("a.node") > F.col("b.node"))
     shared = F.size(F.array_intersect(a, b))
-    alike = F.least(F.size(a), F.size(b)) / F.greatest(F.size(a), F.size(b)) >= least
-    return F.when(alike, shared / (F.size(a) + F.size(b) - shared))
+    return (
+        index.alias("a")
+        .join(index.alias("b"), meets & (smaller >= min_similarity * larger - 1e-9) & (rest >= needed) & (shared >= needed))
+        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), (shared / (F.size(a) + F.size(b) - shared)).alias("similarity"))
+        .distinct()
+    )

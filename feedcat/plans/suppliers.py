@@ -107,11 +107,13 @@ def undo_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "catalogue-versions")
     known = tables.catalogue(spark, folder).select("id", *CATALOGUE_NAMES)
     versions.adopt_version(spark, root, tables.table_path(folder, "catalogue"))
-    versions.write_version(merge.upsert_products(known, merge.reject_null_keys(stages.catalogue_rows(feed, vocab))), root)
+    incoming = materialise(merge.reject_null_keys(stages.catalogue_rows(feed, vocab)), "incoming-rows")
+    versions.write_version(merge.upsert_products(known, incoming), root)
     before = versions.read_version(spark, root)
 
     other_lines = feed.where(~taken_back).join(touched, "id", "left_semi")
-    restored = merge.upsert_products(known.join(touched, "id", "left_semi"), stages.catalogue_rows(other_lines, vocab))
+    remaining = materialise(stages.catalogue_rows(other_lines, vocab), "remaining-rows")
+    restored = merge.upsert_products(known.join(touched, "id", "left_semi"), remaining)
     restored = materialise(restored, "restored-products")
     versions.write_version(before.join(touched, "id", "left_anti").unionByName(restored), root)
 

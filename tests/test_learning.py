@@ -5,7 +5,11 @@ import random
 from pyspark.sql import functions as F
 
 from feedcat.operators.graph import connected_components
-from feedcat.plans import learning, matching
+from feedcat.plans import learning, matching, stages
+from feedcat.sources import tables
+from feedcat.spec import FeedSpec
+
+PARTNER_LISTINGS = FeedSpec(attributes=(("Properties", "Equipement"), ("SellerNotes", "SellerNotes")))
 
 
 def test_body_type_beats_the_majority_label(spark, small_folder):
@@ -111,16 +115,43 @@ def test_links_follow_the_exact_similarity(spark):
     assert {r.id: (r.group_id, r.group_size, round(r.similarity, 9)) for r in found} == want
 
 
-def test_crowded_buckets_lose_no_links(spark):
-    # Made-up token sets: one bucket of 60 members in six groups that are alike only among themselves.
-    rows = [("x", f"n{i:02d}", [f"{i % 6}-{k}" for k in range(9)] + [f"own{i}"]) for i in range(60)]
-    members = spark.createDataFrame(rows, "bucket string, node string, tokens array<string>")
-    links = matching.similar_in_buckets(members, 0.8)
+def test_common_tokens_lose_no_links(spark):
+    # Made-up token sets: all 60 share tokens, in six groups that are alike only among themselves.
+    rows = [(f"n{i:02d}", [f"{i % 6}-{k}" for k in range(9)] + [f"own{i}"]) for i in range(60)]
+    links = matching.similar_sets(spark.createDataFrame(rows, "node string, tokens array<string>"), 0.8)
     parts = {r.node: r.component for r in connected_components(links).collect()}
     assert parts == {f"n{i:02d}": f"n{i % 6:02d}" for i in range(60)}
 
 
+def test_similar_sets_equal_all_pairs(spark):
+    rng = random.Random(11)
+    sets = {}
+    for n in range(300):
+        if n % 3 or not n:
+            sets[n] = set(rng.choices([f"t{int(rng.random() ** 3 * 60)}" for _ in range(60)], k=rng.randrange(1, 25)))
+        else:
+            sets[n] = set(list(sets[n - 1])[rng.randrange(3) :]) | {f"t{rng.randrange(60)}"}
+    df = spark.createDataFrame([(n, sorted(s)) for n, s in sets.items()], "node int, tokens array<string>")
+    found = [(r.src, r.dst, round(r.similarity, 9)) for r in matching.similar_sets(df, 0.8).collect()]
+    want = {(a, b, round(_jaccard(sets[a], sets[b]), 9)) for a in sets for b in sets if a > b and _jaccard(sets[a], sets[b]) >= 0.8}
+    assert len(found) == len(set(found)) and set(found) == want and len(want) > 30
+
+
+def test_relisted_cars_are_found(spark, small_folder):
+    listings = stages.preprocess(tables.read_table(spark, small_folder, "partner_lines"), PARTNER_LISTINGS)
+    listings = listings.where("SellerNotes is not null")
+    groups = {r.id: r.group_id for r in matching.near_duplicates(listings).collect()}
+    tokens = {r.id: set(r.t) for r in listings.where("id is not null").select("id", matching.listing_tokens(listings).alias("t")).collect()}
+    alike = [(a, b) for a in tokens for b in tokens if a < b and _jaccard(tokens[a], tokens[b]) >= 0.8]
+    assert alike and all(groups[a] == groups[b] for a, b in alike)
+
+
 def test_vocabulary_suggestions(spark, small_folder):
     out = {(r.vocabulary, r.source_text): r for r in matching.suggest_vocabulary_entries(spark, small_folder).collect()}
     assert out[("transmission", "automat")].suggested_target == "automatic"
+    wanted = {"blau metallic": "blue met.", "Schwarz": "black", "rot ": "red", "violett": "violet", "Weiss mét.": "white met."}
+    assert {t: out["color", t].suggested_target for t in wanted if ("color", t) in out} == {t: w for t, w in wanted.items() if ("color", t) in out}
+    assert ("color", "blau metallic") in out
+    unknown = ("perlmutt mét.", "petrol", "champagner", "null", "")
+    assert all(out["color", t].suggested_target is None for t in unknown if ("color", t) in out)
     assert all(r.score is None or 0 < r.score <= 1 for r in out.values())

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from feedcat.operators import merge, versions
+from feedcat.plans import catalogue_merge
 from feedcat.plans.catalogue_merge import product_history
 
 SCHEMA = "id string, city string, mileage double"
@@ -68,3 +69,8 @@ def test_versions_are_immutable_and_failed_attempts_invisible(spark):
     assert versions.write_version(v2, root) == 2
     assert _rows(versions.read_version(spark, root)) == [("1", "Bern", 1.0)]
     assert _rows(versions.read_version(spark, root, 1)) == [("1", "Basel", 1.0)]
+
+
+def test_an_upsert_reads_the_incoming_changes_once(spark, small_folder):
+    plan = catalogue_merge.upserted_catalogue(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "catalogue.parquet" in plan and "catalogue_updates" not in plan  # they were reduced and written before
