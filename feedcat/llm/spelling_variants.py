@@ -22,7 +22,7 @@ from feedcat.session import materialise
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTERS = r"A-Za-zÀ-ÿ"
-PARTITIONS = 8
+PARTITIONS = 7
 
 
 def spelling_variants(
