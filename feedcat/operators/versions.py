@@ -40,28 +40,32 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return row["v"] if row else None
 
 
-def _commit(
-    spark: SparkSession, root: str, version: int, path: str, kind: str = "full", key: str | None = None,
-    note: str | None = None,
-) -> None:
+def _commit(spark: SparkSession, root: str, version: int, path: str) -> None:
     entry = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), kind, key, note)], LOG_SCHEMA
+        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "full", None, None)], LOG_SCHEMA
     )
     entry.coalesce(1).write.mode("append").json(_log_path(root))
 
 
-def commit_delta(
-    spark: SparkSession, root: str, version: int, path: str | None, key: str, note: str | None = None, last: int | None = -1
-) -> None:
-    """Commits already written rows as a *delta* version: the previous
-    version with these rows replacing (or adding) the rows of their keys.
-    ``path`` None commits a version without changes. A caller that is the
-    root's only writer may pass the ``last`` version it knows."""
-    if last == -1:
-        last = latest_version(spark, root)
-    if last is None or version != last + 1:
-        raise ValueError(f"delta version {version} does not follow version {last} under {root}")
-    _commit(spark, root, version, path, "delta", key, note)
+def commit_deltas(entries: DataFrame, root: str, path: str, key: str) -> None:
+    """Commits a run of *delta* versions at once.
+
+    ``entries`` has one row per version (``version``, ``note``), numbered on
+    from the newest committed one. ``path`` holds the changed rows of all of
+    them, each with its version in the column ``_version``. A delta version is
+    the one before it with these rows replacing (or adding) the rows of their
+    keys; one without rows changes nothing. The log entries are written as one
+    file, so either all versions are committed or none.
+    """
+    log = entries.select(
+        "version",
+        F.lit(path).alias("path"),
+        F.current_timestamp().alias("committed_at"),
+        F.lit("delta").alias("kind"),
+        F.lit(key).alias("key"),
+        "note",
+    )
+    log.coalesce(1).write.mode("append").json(_log_path(root))
 
 
 def adopt_version(spark: SparkSession, root: str, path: str) -> int:
@@ -79,16 +83,8 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
 
     Refuses to write a version that is already committed.
     """
-    return write_version_at(df, root, version)[0]
-
-
-def write_version_at(df: DataFrame, root: str, version: int | None = None, last: int | None = -1) -> tuple[int, str]:
-    """As :func:`write_version`, also returning the data path. A caller that
-    is the root's only writer may pass the ``last`` committed version it
-    knows (None for none) to skip reading the log."""
     spark = df.sparkSession
-    if last == -1:
-        last = latest_version(spark, root)
+    last = latest_version(spark, root)
     if version is None:
         version = 1 if last is None else last + 1
     elif last is not None and version <= last:
@@ -96,7 +92,7 @@ def write_version_at(df: DataFrame, root: str, version: int | None = None, last:
     path = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     _commit(spark, root, version, path)
-    return version, path
+    return version
 
 
 def version_path(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, str]:
@@ -112,11 +108,30 @@ def version_path(spark: SparkSession, root: str, version: int | None = None) ->
     return version, row["path"]
 
 
-def deltas_since_full(spark: SparkSession, root: str) -> int:
-    """Number of committed delta versions after the newest full version."""
-    rows = version_log(spark, root).select("version", "kind").collect()
-    full = max((r["version"] for r in rows if (r["kind"] or "full") == "full"), default=0)
-    return sum(1 for r in rows if r["version"] > full)
+def _newest_full(log: DataFrame) -> tuple[int, str]:
+    full = log.filter(F.coalesce("kind", F.lit("full")) == "full")
+    row = full.orderBy(F.desc("version")).select("version", "path").first()
+    return row["version"], row["path"]
+
+
+def _deltas_after(log: DataFrame, full: int) -> tuple[list[str], str | None]:
+    """Folders with changes after a full version (one per run of commits), and the key column."""
+    rows = log.filter((F.col("version") > full) & (F.col("kind") == "delta")).select("path", "key").distinct().collect()
+    return [r["path"] for r in rows], rows[0]["key"] if rows else None
+
+
+def compact(spark: SparkSession, root: str, share: float = 1.0, folders: int = 32) -> int:
+    """Writes the newest version out in full once resolving it costs much:
+    when the deltas since the last full version hold over ``share`` times its
+    rows, or lie in over ``folders`` folders. Returns the newest version."""
+    log = version_log(spark, root)
+    full, path = _newest_full(log)
+    deltas, _ = _deltas_after(log, full)
+    if deltas and (
+        len(deltas) > folders or spark.read.parquet(*deltas).count() > share * spark.read.parquet(path).count()
+    ):
+        return write_version(read_version(spark, root), root)
+    return latest_version(spark, root)
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
@@ -125,28 +140,16 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     A delta version is resolved against the newest full version before it:
     per key, the row of the latest version that holds the key.
     """
-    if version is None:
-        version = latest_version(spark, root)
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {root}")
-    # The log has one small row per version.
-    entries = {
-        r["version"]: r
-        for r in version_log(spark, root).filter(F.col("version") <= version).collect()
-    }
-    if version not in entries:
-        raise FileNotFoundError(f"version {version} is not committed under {root}")
-    full = max(v for v, r in entries.items() if (r["kind"] or "full") == "full")
-    base = spark.read.parquet(entries[full]["path"])
-    deltas = [entries[v] for v in sorted(entries) if v > full and entries[v]["path"] is not None]
+    version, _ = version_path(spark, root, version)
+    log = version_log(spark, root).filter(F.col("version") <= version)
+    full, path = _newest_full(log)
+    base = spark.read.parquet(path)
+    deltas, key = _deltas_after(log, full)
     if not deltas:
         return base
-    key = deltas[0]["key"]
-    columns = base.columns
-    layers = base.withColumn("_v", F.lit(full))
-    for d in deltas:
-        layers = layers.unionByName(spark.read.parquet(d["path"]).select(*columns).withColumn("_v", F.lit(d["version"])))
-    newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns if c != key]), F.col("_v")).alias("_row")
+    changes = spark.read.parquet(*deltas).filter(F.col("_version") <= version)
+    layers = base.withColumn("_version", F.lit(full)).unionByName(changes.select(*base.columns, "_version"))
+    newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in base.columns if c != key]), F.col("_version")).alias("_row")
     return layers.groupBy(key).agg(newest).select(
-        *[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in columns]
+        *[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in base.columns]
     )

@@ -149,7 +149,8 @@ def product_history(existing: DataFrame, updates: DataFrame) -> DataFrame:
     changed = F.col("_prev").isNull()
     for c in CATALOGUE_NAMES:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    kept = marked.filter(changed).select("id", "from_seq", "_ord", *CATALOGUE_NAMES)
+    # The second pass reads its input several times.
+    kept = materialise(marked.filter(changed).select("id", "from_seq", "_ord", *CATALOGUE_NAMES), "product-states")
     numbered = keyed_neighbours(kept, "id", "_ord")
     return numbered.select(
         "id",

@@ -11,10 +11,11 @@ reflects all of its lines so far.
 
 Pending deliveries are applied in order of arrival (then id), after those
 applied before, so one that is registered late adds to all that came earlier.
-Each becomes a new
-immutable catalogue version whose log entry names the delivery, and that
-entry is the commit point. A stopped run resumes after the last committed
-delivery, so no delivery is applied twice or skipped.
+Each becomes a new immutable catalogue version whose log entry names the
+delivery. All pending ones are computed together and their log entries are
+committed as one file, so the number of Spark jobs doesn't grow with the
+deliveries. A run that stops before its commit leaves them all pending, and the
+next one applies them: no delivery is applied twice or skipped.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from feedcat.operators.merge import reject_null_keys
 from feedcat.plans import stages
 from feedcat.spec import CAR_FEED, CATALOGUE_NAMES, FeedSpec
 
+
 def _sources(spec: FeedSpec) -> list[str]:
     return list(dict.fromkeys(s for _, s in spec.attributes if s is not None))
 
@@ -57,10 +59,11 @@ def delivery_positions(deliveries: DataFrame) -> DataFrame:
     return lines.select("delivery_id", F.row_number().over(order).alias("pos"))
 
 
-def applied_deliveries(spark: SparkSession, root: str) -> list[int]:
-    """Deliveries already applied under ``root``, in order of application."""
+def applied_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries applied under ``root``: ``delivery_id``, the catalogue
+    ``version`` each gave, and the ``path`` of its run's changes."""
     log = versions.version_log(spark, f"{root}/catalogue").filter(F.col("note").isNotNull())
-    return [int(r["note"]) for r in log.orderBy("version").select("note").collect()]
+    return log.select(F.col("note").cast("bigint").alias("delivery_id"), "version", "path")
 
 
 def merge_deliveries(
@@ -72,75 +75,60 @@ def merge_deliveries(
     root: str,
     spec: FeedSpec = CAR_FEED,
     limit: int | None = None,
-    compact_every: int = 32,
+    compact_share: float = 1.0,
 ) -> int:
     """Applies the pending tabular deliveries in arrival order.
 
     The catalogue under ``root/catalogue`` starts as the given catalogue
-    (version 1); each delivery adds a delta version holding the new rows of
-    the products it touched, whose log entry names the delivery. After
-    ``compact_every`` deltas a full version (same rows, no delivery) is
-    written, so reading a version never resolves a long chain. Pending deliveries are computed together: their per-product
-    partial states in one pass over their lines, combined in delivery order
-    with the states of earlier deliveries (stored under ``root/partials``),
-    and written as per-delivery deltas in one job. They are then committed
-    one at a time, in order; a stop leaves the uncommitted ones pending, and
-    the next call picks them up. ``limit`` applies at most that many.
-    Returns the newest catalogue version.
+    (version 1); each delivery adds a delta version with the new rows of the
+    products it touched. Partial states per product and delivery are computed
+    in one pass over the pending lines, stored under ``root/partials``, and
+    combined with those of earlier deliveries. Once the deltas hold over
+    ``compact_share`` times the rows of the last full version, a full one is
+    written (same rows, no delivery). ``limit`` applies at most that many
+    deliveries. Returns the newest catalogue version.
     """
     cat_root = f"{root}/catalogue"
-    if versions.latest_version(spark, cat_root) is None:
-        versions.adopt_version(spark, cat_root, catalogue_path)
     last = versions.latest_version(spark, cat_root)
+    if last is None:
+        last = versions.adopt_version(spark, cat_root, catalogue_path)
+    run = uuid.uuid4().hex
+    changes = f"{cat_root}/deltas-{run}"
     applied = applied_deliveries(spark, root)
-    # The lists of deliveries are metadata: one id per delivered file.
-    arrived = [r["delivery_id"] for r in delivery_positions(deliveries).orderBy("pos").collect()]
-    known = set(applied)
-    pending = [(d, len(applied) + n) for n, d in enumerate((d for d in arrived if d not in known), 1)]
+    waiting = delivery_positions(deliveries).join(applied, "delivery_id", "left_anti")
+    numbered = waiting.select("delivery_id", (F.row_number().over(Window.orderBy("pos")) + last).alias("version"))
     if limit is not None:
-        pending = pending[:limit]
-    if not pending:
+        numbered = numbered.where(F.col("version") <= last + limit)
+    # Written out, since the commit below changes what is pending.
+    numbered.withColumn("path", F.lit(changes)).write.parquet(f"{root}/pending/run-{run}")
+    pending = spark.read.parquet(f"{root}/pending/run-{run}")
+    if pending.isEmpty():
         return last
-    run = uuid.uuid4().hex
-    # Order of application; Spark broadcasts these lists while they are small.
-    in_order = [(d, n) for n, d in enumerate(applied, 1)] + pending
-    positions = spark.createDataFrame(in_order, "delivery_id bigint, pos int")
-    pending_ids = positions.where(F.col("pos") > len(applied)).select("delivery_id")
-    new_lines = feed.join(pending_ids, "delivery_id", "left_semi")
-    pivot_state(new_lines, spec, by=("delivery_id",)).write.parquet(f"{root}/partials/run-{run}")
-    # Partial states of every applied or pending delivery; a delivery stored
-    # twice (by an attempt that stopped) combines to the same state.
-    partials = spark.read.parquet(f"{root}/partials/run-*").join(positions, "delivery_id")
-    touched = partials.where(F.col("pos") > len(applied)).select(spec.key).distinct()
+    new_lines = feed.join(pending.select("delivery_id"), "delivery_id", "left_semi")
+    states = pivot_state(new_lines, spec, by=("delivery_id",)).withColumn("path", F.lit(changes))
+    states.write.parquet(f"{root}/partials/run-{run}")
+    # States left by a run that stopped before its commit match no path.
+    partials = spark.read.parquet(f"{root}/partials/run-*").join(applied.unionByName(pending), ["delivery_id", "path"])
+    touched = partials.where(F.col("version") > last).select(spec.key).distinct()
     history = partials.join(touched, spec.key, "left_semi")
-    so_far = Window.partitionBy(spec.key).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(spec.key).orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sources = _sources(spec)
     running = {h: F.min_by(F.col(h), F.col("first_seq")).over(so_far) for h in spec.headers}
     for i, _ in enumerate(sources):
         running[f"v{i}"] = F.max_by(F.col(f"v{i}"), F.col(f"s{i}")).over(so_far)
-    after = history.withColumns(running).where(F.col("pos") > len(applied))
+    after = history.withColumns(running).where(F.col("version") > last)
     slot = {src: f"v{i}" for i, src in enumerate(sources)}
     pre = after.select(
         spec.key,
-        "pos",
+        F.col("version").alias("_version"),
         *spec.headers,
         *[(F.col(slot[s]) if s is not None else F.lit(None).cast("string")).alias(out) for out, s in spec.attributes],
     )
     norm = stages.normalise(pre, vocab, spec, vocabulary_is_small(vocab))
-    rows = stages.integrate(stages.extract(norm, spec), spec, keep_key=True, carry=("pos",))
-    deltas_path = f"{root}/catalogue-deltas/run-{run}"
-    rows.write.partitionBy("pos").parquet(deltas_path)
-    written = {r["pos"] for r in spark.read.parquet(deltas_path).select("pos").distinct().collect()}
-    since_full = versions.deltas_since_full(spark, cat_root)
-    for delivery_id, pos in pending:
-        path = f"{deltas_path}/pos={pos}" if pos in written else None
-        versions.commit_delta(spark, cat_root, last + 1, path, spec.key, note=str(delivery_id), last=last)
-        last += 1
-        since_full += 1
-        if since_full >= compact_every:
-            last = versions.write_version_at(versions.read_version(spark, cat_root, last), cat_root, last=last)[0]
-            since_full = 0
-    return last
+    rows = stages.integrate(stages.extract(norm, spec), spec, keep_key=True, carry=("_version",))
+    rows.write.parquet(changes)
+    versions.commit_deltas(pending.withColumn("note", F.col("delivery_id").cast("string")), cat_root, changes, spec.key)
+    return versions.compact(spark, cat_root, compact_share)
 
 
 def incremental_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
