@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -169,3 +170,71 @@ def collocations(docs: list[tuple], min_count: int = 30, top: int = 2000) -> set
         for rank, (s, a, phrase, left, right) in enumerate(sorted(rows)[:top], 1):
             out.add((lang, rank, phrase.decode(), -a, left, right, total[lang], -s))
     return out
+
+
+def trigrams(text: str | None) -> Counter:
+    """Letter trigrams around a letter, other characters as blanks."""
+    letters = "".join(c if c.isalpha() else " " for c in f" {(text or '').lower()} ")
+    return Counter(letters[k : k + 3] for k in range(len(letters) - 2) if letters[k + 1] != " ")
+
+
+def languages(labelled: list[tuple], texts: list) -> list:
+    """The language whose summed TF-IDF vector is nearest to each text."""
+    known = [(trigrams(t), lang) for t, lang in labelled]
+    seen = Counter(g for counts, _ in known for g in counts)
+
+    def vector(counts: Counter) -> dict:
+        weighted = {g: math.log1p(c) * (math.log((1 + len(known)) / (1 + seen[g])) + 1) for g, c in counts.items()}
+        norm = math.sqrt(sum(w * w for w in weighted.values())) or 1.0
+        return {g: w / norm for g, w in weighted.items()}
+
+    centres: dict = defaultdict(Counter)
+    for counts, lang in known:
+        for g, w in vector(counts).items():
+            centres[lang][g] += w
+    norms = {lang: math.sqrt(sum(w * w for w in centre.values())) for lang, centre in centres.items()}
+    out = []
+    for text in texts:
+        own = vector(trigrams(text))
+        near = {lang: sum(w * centre[g] for g, w in own.items()) / norms[lang] for lang, centre in centres.items()}
+        out.append(max(sorted(near), key=near.get) if own else "und")
+    return out
+
+
+def statistics(text: str | None) -> list[float]:
+    """What describes a text's quality, counted in bytes."""
+    data = (text or "").encode()
+    words = re.findall(rb"[^\x20\x09-\x0D]+", data)
+    n, visible = max(len(words), 1), max(sum(map(len, words)), 1)
+
+    def share(pattern: bytes) -> float:
+        return math.sqrt(len(re.findall(pattern, data)) / visible)
+
+    return [
+        math.log1p(len(words)),
+        math.log1p(visible / n if words else 0),
+        math.log1p(len(words) / (1 + data.count(b"\n"))),
+        share(rb"[!#$%&()*+/<=>@\[\\\]^_`{|}~]"),
+        share(rb"[A-Z]"),
+        share(rb"[0-9]"),
+        share(rb"[.,;:'?\-\"]"),
+        math.sqrt(sum(len(w) == 1 for w in words) / n),
+        math.sqrt(sum(a == b for a, b in zip(words, words[1:], strict=False)) / n),
+        math.log1p(len(set(words))) / math.log1p(n),
+    ]
+
+
+def quality(labelled: list[tuple], texts: list, shrinkage: float = 0.1) -> np.ndarray:
+    """Probability of class 1 from one normal distribution per class."""
+    x = np.array([statistics(t) for t in texts])
+    log_density = []
+    for label in (0, 1):
+        rows = np.array([statistics(t) for t, own in labelled if own == label])
+        spread = np.cov(rows.T, bias=True)
+        diagonal = np.diag(np.maximum(np.diag(spread), 1e-4))
+        covariance = (1 - shrinkage) * spread + shrinkage * diagonal + 1e-4 * np.eye(len(spread))
+        away = x - rows.mean(axis=0)
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
+        share = (len(rows) + 1) / (len(labelled) + 2)
+        log_density.append(math.log(share) - 0.5 * (np.linalg.slogdet(covariance)[1] + distance))
+    return 1 / (1 + np.exp(np.clip(log_density[0] - log_density[1], -700, 700)))
