@@ -3,9 +3,10 @@
 * Vocabulary suggestions learn what single words mean from the labels that have
   a translation, and put the words of other labels together. Words that are not
   known meet similar ones through shared trigrams (an equi-join).
-* Near-duplicate listings meet through their rarest tokens, of which alike
-  listings share at least one. The Jaccard similarity of the two token sets
-  decides each link, and linked products are grouped by connected components.
+* Near-duplicate listings meet through two or three of their rarest tokens
+  together, of which alike listings share some. The Jaccard similarity of the
+  two token sets decides each link, and linked products are grouped by
+  connected components.
 """
 
 from __future__ import annotations
@@ -183,11 +184,12 @@ def near_duplicates(listings: DataFrame, min_similarity: float = 0.8) -> DataFra
         .withColumn("similarity", F.when(F.col("copies") > 1, F.lit(1.0)).otherwise(F.col("similarity")))
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size")).where("group_size > 1")
-    return (
-        described.join(grouped.select("tokens", "group_id", "similarity"), "tokens")
-        .join(sizes, "group_id")
-        .select("id", "group_id", "group_size", "similarity")
-    )
+    alike = grouped.join(sizes, "group_id").select("tokens", "group_id", "group_size", "similarity")
+    return described.join(alike, "tokens").select("id", "group_id", "group_size", "similarity")
+
+
+# Sets of at least this size meet through neighbouring tokens, smaller ones through any three.
+LARGE_SET = 30
 
 
 def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -195,28 +197,88 @@ def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
     whose Jaccard similarity is at least ``min_similarity``, once, ``src`` the
     larger node.
 
-    Two such sets differ in few tokens, so each has one of the other's tokens
-    among its own rarest ones. Only these are indexed; common tokens, which
-    very many sets share, are hardly ever among them.
+    Two such sets differ in few tokens, so they share several of their rarest
+    ones. They meet through these (see :func:`_meeting_points`), not through
+    single tokens, as the number of sets with a given token grows with the
+    table. Of those that meet, bits that sum up the tokens rule out most; the
+    tokens themselves decide on the rest.
     """
-    size = F.size("tokens")
     each = sets.select("node", F.explode("tokens").alias("token"))
     counts = each.groupBy("token").agg(F.count("*").alias("sets"))
     rarest_first = F.sort_array(F.collect_list(F.struct("sets", "token")))["token"]
-    ordered = each.join(counts, "token").groupBy("node").agg(rarest_first.alias("tokens"))
-    indexed = F.slice("tokens", F.lit(1), (size - F.ceil(size * min_similarity - 1e-9) + 1).cast("int"))
-    index = materialise(ordered.select("node", "tokens", F.posexplode(indexed).alias("place", "token")), "rare-tokens")
-
-    a, b = F.col("a.tokens"), F.col("b.tokens")
-    smaller, larger = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    # What can still be shared, from this token on, if it is the first shared one.
-    rest = F.least(F.size(a) - F.col("a.place"), F.size(b) - F.col("b.place"))
-    needed = F.ceil((F.size(a) + F.size(b)) * (min_similarity / (1 + min_similarity)) - 1e-9)
-    meets = (F.col("a.token") == F.col("b.token")) & (F.col("a.node") > F.col("b.node"))
-    shared = F.size(F.array_intersect(a, b))
+    # A token more or less flips one of 128 bits.
+    bit = F.expr("shiftleft(1L, cast(xxhash64(token) & 63 as int))")
+    half = F.expr("xxhash64(token) & 64") == 0
+    ordered = each.join(counts, "token").groupBy("node").agg(
+        rarest_first.alias("tokens"), F.bit_xor(F.when(half, bit).otherwise(0)).alias("low"), F.bit_xor(F.when(half, 0).otherwise(bit)).alias("high")
+    )
+    ordered = materialise(ordered, "rarest-first")
+    # Similar sets differ in at most this share of their tokens, counted in both.
+    apart = (1 - min_similarity) / (1 + min_similarity)
+    summary = "node", "low", "high", (F.size("tokens") * apart + 1e-9).alias("slack")
+    near = ordered.select(*summary, F.explode(_meeting_points(min_similarity, near=True)).alias("point")).alias("a")
+    index = ordered.select(*summary, F.explode(_meeting_points(min_similarity)).alias("point")).alias("b")
+    flipped = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
+    may_agree = (flipped <= F.col("a.slack") + F.col("b.slack")) & (F.col("a.node") != F.col("b.node"))
+    met = near.join(index, (F.col("a.point") == F.col("b.point")) & may_agree)
+    pairs = met.select(F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst")).distinct()
+    pairs = materialise(pairs, "sets-that-met")
+
+    a, b = F.size("src_tokens"), F.size("dst_tokens")
+    shared = F.size(F.array_intersect("src_tokens", "dst_tokens"))
     return (
-        index.alias("a")
-        .join(index.alias("b"), meets & (smaller >= min_similarity * larger - 1e-9) & (rest >= needed) & (shared >= needed))
-        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), (shared / (F.size(a) + F.size(b) - shared)).alias("similarity"))
-        .distinct()
+        pairs.join(ordered.select(F.col("node").alias("src"), F.col("tokens").alias("src_tokens")), "src")
+        .join(ordered.select(F.col("node").alias("dst"), F.col("tokens").alias("dst_tokens")), "dst")
+        .where(shared >= (a + b) * (min_similarity / (1 + min_similarity)) - 1e-9)
+        .select("src", "dst", (shared / (a + b - shared)).alias("similarity"))
+    )
+
+
+def _meeting_points(min_similarity: float, near: bool = False) -> Column:
+    """Hashes of some of a set's ``tokens`` (rarest first), of which any two
+    similar sets have one in common.
+
+    Small sets: every three of the first tokens. A set lacks at most a share of
+    ``1 - min_similarity`` of its tokens in the other one, so the first three
+    shared tokens are no further back than that many places and three. Places
+    behind the last token count as shared, for sets of one or two tokens.
+
+    Large sets, where that gives too many: neighbours. Every token that only
+    one set has parts one pair of neighbours, and there are more shared tokens
+    than such tokens, so some two stay together in both. Below a similarity
+    of 0.6 this need not hold, and single tokens are taken.
+
+    With ``near``, only those so far in front that one of the two sets must
+    have the common one there: the tokens that they lack are fewer in sum than
+    twice what one set may lack.
+    """
+    size, run = F.size("tokens"), 2 if min_similarity > 0.6 else 1
+    skipped = size * (1 - min_similarity) + 1e-9
+    behind = skipped * run
+    if near:
+        skipped = size * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9
+        behind = skipped * (2 * run - 1)
+
+    def point(*places: Column) -> Column:
+        return F.xxhash64(*[F.get("tokens", place) for place in places])
+
+    def places(start: Column, stop: Column) -> Column:
+        return F.sequence(start.cast("int"), stop.cast("int"))
+
+    last = F.floor(skipped) + 2
+    threes = F.flatten(
+        F.transform(
+            places(F.lit(0), last - 2),
+            lambda i: F.flatten(
+                F.transform(places(i + 1, last - 1), lambda j: F.transform(places(j + 1, last), lambda k: point(i, j, k)))
+            ),
+        )
+    )
+    runs = F.transform(
+        places(F.lit(0), F.least(F.floor(behind), size - run)), lambda i: point(*[i + k for k in range(run)])
+    )
+    # Either may be the smaller set of a pair, whose size decides.
+    none = F.array().cast("array<bigint>")
+    return F.concat(
+        F.when(size * min_similarity < LARGE_SET, threes).otherwise(none), F.when(size >= LARGE_SET, runs).otherwise(none)
     )

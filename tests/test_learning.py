@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedcat.operators.graph import connected_components
 from feedcat.plans import learning, matching, stages
+from feedcat.session import materialise
 from feedcat.sources import tables
 from feedcat.spec import FeedSpec
 
@@ -137,6 +139,37 @@ def test_similar_sets_equal_all_pairs(spark):
     assert len(found) == len(set(found)) and set(found) == want and len(want) > 30
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8])
+def test_similar_sets_of_every_size_equal_all_pairs(spark, threshold):
+    # Made-up token sets of 1 to 70 tokens, each followed by two that differ from it more and more.
+    rng = random.Random(3)
+    sets = {}
+    for n in range(0, 210, 3):
+        own = rng.sample(range(150), 1 + n // 3)
+        for more in range(3):
+            changed = int(len(own) * more * rng.random() * 0.2)
+            sets[n + more] = set(own[changed:]) | set(rng.sample(range(150), changed * rng.randrange(2)))
+    df = spark.createDataFrame([(n, [f"t{t}" for t in sorted(s)]) for n, s in sets.items()], "node int, tokens array<string>")
+    found = [(r.src, r.dst) for r in matching.similar_sets(df, threshold).collect()]
+    want = {(a, b) for a in sets for b in sets if a > b and _jaccard(sets[a], sets[b]) >= threshold - 1e-9}
+    assert len(found) == len(set(found)) and set(found) == want and len(want) > 100
+
+
+def test_few_unlike_sets_meet(spark, monkeypatch):
+    # Made-up listings from few words: each word is in very many, hardly any two listings are alike.
+    rng = random.Random(9)
+    rows = [(n, [f"t{t}" for t in rng.sample(range(200), rng.choice((12, 20, 60)))]) for n in range(2000)]
+    met = {}
+
+    def counted(df, name):
+        met[name] = materialise(df, name)
+        return met[name]
+
+    monkeypatch.setattr(matching, "materialise", counted)
+    assert matching.similar_sets(spark.createDataFrame(rows, "node int, tokens array<string>"), 0.8).count() == 0
+    assert met["sets-that-met"].count() < 100
+
+
 def test_relisted_cars_are_found(spark, small_folder):
     listings = stages.preprocess(tables.read_table(spark, small_folder, "partner_lines"), PARTNER_LISTINGS)
     listings = listings.where("SellerNotes is not null")
