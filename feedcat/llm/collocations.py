@@ -16,6 +16,7 @@ The parts of a phrase are looked up in automata of the frequent sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 PAIR_BITS = 1 << 26  # of the table of frequent pairs: 8 MB
 RANGE_BYTES = 16 << 20  # of text whose sequences meet in one range, about
 HELD = 1 << 21  # sequences held by a task before it writes them
+WRITTEN_IN = 16  # parts, one after the other
 LOOKUPS = 1 << 19  # parts looked up in one task, about
 SHARES = 8  # of a language's phrases that are ranked by themselves, for each LOOKUPS sequences
 SCALE = 1_000_000
@@ -135,9 +137,9 @@ def _windows(texts: pa.Array, max_words: int, pairs: np.ndarray | None) -> tuple
     data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     starts, ends, per_text = word_spans(data, offsets, BLANKS + MARKS)
     words = np.maximum(word_hashes(data, starts, ends), np.uint64(1))  # 0 fills up sequences
-    mark = np.zeros(256, np.int64)
-    mark[list(MARKS)] = 1
-    piece = np.cumsum(mark[data])[starts] + np.repeat(np.arange(len(per_text)), per_text)
+    mark = np.zeros(256, bool)
+    mark[list(MARKS)] = True
+    piece = np.searchsorted(np.flatnonzero(mark[data]), starts) + np.repeat(np.arange(len(per_text)), per_text)
     linked = piece[1:] == piece[:-1]
     if pairs is not None:
         linked &= _may_pair(words[:-1], words[1:], pairs)
@@ -165,7 +167,14 @@ def _range(paths: np.ndarray, ranges: int, words: int) -> np.ndarray:
 
 def _count(ranges: int, max_words: int, pairs: np.ndarray | None):
     def written(lang: str, held: list, spelt: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
-        paths, counts = summed(*map(np.concatenate, zip(*held, strict=True)))
+        ranged = [(_range(paths, ranges, 1 if pairs is None else 2), paths, counts) for paths, counts in held]
+        # Some ranges at a time, as sorting takes several times the memory of what is sorted.
+        for begin, end in pairwise(np.linspace(0, ranges, WRITTEN_IN + 1).astype(np.int64).tolist()):
+            own = [((of >= begin) & (of < end), paths, counts) for of, paths, counts in ranged]
+            paths, counts = summed(*(np.concatenate(x) for x in zip(*((p[at], n[at]) for at, p, n in own), strict=True)))
+            yield from by_range(lang, paths, counts, spelt)
+
+    def by_range(lang: str, paths: np.ndarray, counts: np.ndarray, spelt: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
         of = _range(paths, ranges, 1 if pairs is None else 2)
         order = np.argsort(of, kind="stable")
         bounds = np.flatnonzero(np.diff(of[order], prepend=-1, append=ranges))

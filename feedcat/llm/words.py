@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 WHITESPACE = b" \t\n\x0b\x0c\r"
 # Bytes of text handled at once; the numpy arrays need about 50 times as much.
 CHUNK_BYTES = 2 << 20
+# Bytes whose prefix sums are held at once.
+HASHED_BYTES = 1 << 18
 # Odd multipliers of the polynomial hashes over bytes and over words.
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)
@@ -74,10 +76,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     i = 0
     while i < len(starts):
         lo = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, lo + CHUNK_BYTES, "right")))
+        j = max(i + 1, int(np.searchsorted(ends, lo + HASHED_BYTES, "right")))
         n = ends[j - 1] - lo
         if len(powers) < n:
-            powers, inverses = (_powers(b, n) for b in (BYTE_BASE, pow(BYTE_BASE, -1, 1 << 64)))
+            longest = max(n, min(HASHED_BYTES, ends[-1] - lo))
+            powers, inverses = (_powers(b, longest) for b in (BYTE_BASE, pow(BYTE_BASE, -1, 1 << 64)))
         prefix = np.zeros(n + 1, np.uint64)
         np.cumsum((data[lo : lo + n] + np.uint64(1)) * powers[:n], out=prefix[1:])
         s, e = starts[i:j] - lo, ends[i:j] - lo

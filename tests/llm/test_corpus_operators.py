@@ -2,10 +2,12 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -269,6 +271,20 @@ def test_collocations(spark, monkeypatch, held):
     assert collocations.collocations(df.where("doc_id < 0")).count() == 0
 
 
+def test_counting_word_sequences_takes_little_memory():
+    # Made-up texts of 500,000 different pairs of words.
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 5000, 1000))) for _ in range(500)]
+    batches = [pa.RecordBatch.from_pydict({"lang": ["x"] * 50, "text": texts[n : n + 50]}) for n in range(0, 500, 50)]
+    tracemalloc.start()
+    try:
+        written = sum(1 for _ in collocations._count(40, 2, None)(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert written == 40 and peak < 30 << 20
+
+
 def test_transducers_add_up_and_look_up():
     rng = np.random.default_rng(10)
 
